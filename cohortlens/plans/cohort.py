@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.cohort import baseline_rows, zscores
 from cohortlens.plans.cleaning import ANALYSIS_COLUMNS, CLOCK_COLUMNS, analysis_rows, with_tx_group
+from cohortlens.session import fresh_path
 from cohortlens.sources.tables import StudyTables
 
 # Output names of the clock z-scores (the input spelling horvath13_acce is kept
@@ -33,9 +34,17 @@ def cohort_from_analysis(analysis: DataFrame) -> DataFrame:
 
 
 def _persisted(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
+    """Materialise a table once per session and data folder.
+
+    The table is written under the shared work folder and read back, which
+    cuts its lineage (later plans stay small, and a lost executor re-reads
+    the files instead of recomputing the whole cleaning chain), then cached.
+    """
     key = (id(spark), data_dir, kind)
     if key not in _PERSISTED:
-        _PERSISTED[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        path = fresh_path(spark, kind)
+        build().write.mode("overwrite").parquet(path)
+        _PERSISTED[key] = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
     return _PERSISTED[key]
 
 
