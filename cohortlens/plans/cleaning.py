@@ -137,9 +137,16 @@ def specimens_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- corrections
-def corrected_rows(t: StudyTables) -> DataFrame:
-    """Linked rows with treatment timing attached and list corrections applied."""
+def corrected_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFrame:
+    """Linked rows with treatment timing attached and list corrections applied.
+
+    ``keep_mrns`` (a one-column ``mrn`` table, NULL allowed) restricts the rows
+    to those record numbers right after linking, for incremental refreshes.
+    """
     rows = linked_rows(t)
+    if keep_mrns is not None:
+        keys = keep_mrns.select(F.col("mrn").alias("__keep_mrn")).distinct()
+        rows = rows.join(keys, rows["mrn"].eqNullSafe(keys["__keep_mrn"]), "left_semi")
     timing = t.treatment_timing.select(
         F.col("chip_barcode").alias("__tt_barcode"), F.col("treatment_status")
     )
@@ -279,13 +286,13 @@ ANALYSIS_COLUMNS = [
 ]
 
 
-def enriched_rows(t: StudyTables) -> DataFrame:
+def enriched_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFrame:
     """Corrected link rows with recodes, follow-up and registry smoking.
 
     The smoking join is on record number as exact text: a NULL record number
     matches nothing, and k smoking rows give k rows.
     """
-    rows = with_follow_up(corrected_rows(t))
+    rows = with_follow_up(corrected_rows(t, keep_mrns))
     rows = with_dictionary(rows, t.category_map)
     rows = with_site_stage(rows)
     smoke = smoking_merged_rows(t).where(F.col("mrn").isNotNull()).select(
@@ -305,9 +312,9 @@ def with_levels(df: DataFrame) -> DataFrame:
     )
 
 
-def analysis_rows(t: StudyTables) -> DataFrame:
+def analysis_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFrame:
     """The analysis table: one row per linked specimen (and smoking match)."""
-    return with_levels(enriched_rows(t).select("baseline_sample", *ANALYSIS_COLUMNS))
+    return with_levels(enriched_rows(t, keep_mrns).select("baseline_sample", *ANALYSIS_COLUMNS))
 
 
 def analysis_dataset(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -48,6 +48,14 @@ def _persisted(spark: SparkSession, data_dir: str, kind: str, build) -> DataFram
     return _PERSISTED[key]
 
 
+def use_saved_cohort(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Make a saved cohort snapshot the cohort that every analysis of ``data_dir`` reads."""
+    saved = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED[(id(spark), data_dir, "cohort")] = saved
+    _PERSISTED.pop((id(spark), data_dir, "scored"), None)
+    return saved
+
+
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persisted baseline cohort of one data folder."""
     return _persisted(
