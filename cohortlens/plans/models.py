@@ -38,12 +38,13 @@ INTERACTION_FORMULAS: dict[str, list[Term]] = {
 }
 SUBGROUP_VARIABLES = ["ch_status", AGE, "new_race", "sex", "smoking"]
 STAGE_VARIABLES = ["ch_status", AGE, "new_race", "new_ethnicity", "sex", "hiv_status", "clinical_stage"]
-STAGE_POPULATIONS: dict[str, tuple[Column | None, str | None]] = {
+# Population name -> (defining column, its value); the defining column is left out of the model.
+STAGE_POPULATIONS: dict[str, tuple[str | None, str | None]] = {
     "overall": (None, None),
-    "hiv_positive": (F.col("hiv_status") == "positive", "hiv_status"),
-    "hiv_negative": (F.col("hiv_status") == "negative", "hiv_status"),
-    "ch_no": (F.col("ch_status") == "NO", "ch_status"),
-    "ch_yes": (F.col("ch_status") == "CH", "ch_status"),
+    "hiv_positive": ("hiv_status", "positive"),
+    "hiv_negative": ("hiv_status", "negative"),
+    "ch_no": ("ch_status", "NO"),
+    "ch_yes": ("ch_status", "CH"),
 }
 
 
@@ -372,7 +373,8 @@ def stage_adjusted_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox models with clinical stage, overall and in four HIV or CH subgroups."""
     df = scored_cohort(spark, data_dir)
     groups = {
-        pop: (where, [v for v in STAGE_VARIABLES if v != drop]) for pop, (where, drop) in STAGE_POPULATIONS.items()
+        pop: (F.col(col) == val if col else None, [v for v in STAGE_VARIABLES if v != col])
+        for pop, (col, val) in STAGE_POPULATIONS.items()
     }
     return _uni_and_adjusted(df, groups).withColumnRenamed("grp", "population")
 
