@@ -65,8 +65,14 @@ def routed_link(
     parts = []
     for value, pairs in routes.items():
         lpart = left.where(F.col(route_col) == F.lit(value))
-        joined = lpart.join(right, key_condition(lpart, right, pairs, nulls_match), "left")
-        parts.append(joined.select(*[lpart[c] for c in left.columns], *[right[c] for c in right_cols]))
+        rpart = right
+        for lc, rc in pairs:
+            if lc == route_col:
+                # the route value is fixed on the left, so only matching right rows can link;
+                # the filter reaches the right side's scan and each route reads its share only
+                rpart = rpart.where(F.col(rc) == F.lit(value))
+        joined = lpart.join(rpart, key_condition(lpart, rpart, pairs, nulls_match), "left")
+        parts.append(joined.select(*[lpart[c] for c in left.columns], *[rpart[c] for c in right_cols]))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
