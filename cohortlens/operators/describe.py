@@ -26,12 +26,17 @@ def variable_kinds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     exact distinct count and range.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
+    # exact distinct counts of all columns in one shuffle: distinct (variable, value)
+    # pairs are combined map-side, then counted per variable
+    long = long_values(df, [], columns, as_text=True).where(F.col("value").isNotNull())
+    nd = long.select("variable", "value").distinct().groupBy("variable").agg(F.count(F.lit(1)).alias("nd"))
+    nd_row = nd.groupBy().pivot("variable", list(columns)).agg(F.first("nd"))
     aggs = []
     for c in columns:
-        aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__nd"))
         if isinstance(fields[c], NumericType):
             aggs += [F.min(c).cast("double").alias(f"{c}__lo"), F.max(c).cast("double").alias(f"{c}__hi")]
-    row = df.agg(*aggs)
+    ranges = df.agg(*aggs) if aggs else df.sparkSession.range(1).drop("id")
+    row = ranges.crossJoin(nd_row.select(*[F.coalesce(F.col(c), F.lit(0)).alias(f"{c}__nd") for c in columns]))
     items = []
     for c in columns:
         t = fields[c]

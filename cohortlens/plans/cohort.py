@@ -56,11 +56,19 @@ def use_saved_cohort(spark: SparkSession, data_dir: str, path: str) -> DataFrame
     return saved
 
 
+def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis table of one data folder, written once and read back."""
+    return _persisted(spark, data_dir, "analysis", lambda: analysis_rows(StudyTables(spark, data_dir)))
+
+
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persisted baseline cohort of one data folder."""
-    return _persisted(
-        spark, data_dir, "cohort", lambda: cohort_from_analysis(analysis_rows(StudyTables(spark, data_dir)))
-    )
+    """The persisted baseline cohort of one data folder.
+
+    The baseline rule reads its input several times (group sizes, then the
+    rows kept), so it runs on the written analysis table rather than on the
+    cleaning plan, which would otherwise be recomputed for each read.
+    """
+    return _persisted(spark, data_dir, "cohort", lambda: cohort_from_analysis(analysis_table(spark, data_dir)))
 
 
 def with_zscores(cohort: DataFrame) -> DataFrame:

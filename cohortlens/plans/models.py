@@ -334,7 +334,9 @@ def level_counts(spark: SparkSession, data_dir: str, terms: Sequence[Term] = COX
     return level_count_frame(df, [f], {})
 
 
-def _uni_and_adjusted(df: DataFrame, groups: Mapping[str, tuple[Column | None, list[str]]]) -> DataFrame:
+def _uni_and_adjusted(
+    df: DataFrame, groups: Mapping[str, tuple[Column | None, list[str]]], counts_on_adjusted: bool = False
+) -> DataFrame:
     """Univariable fits per variable and one adjusted fit, for each named group."""
     specs, meta = [], {}
     for g, (where, variables) in groups.items():
@@ -349,7 +351,7 @@ def _uni_and_adjusted(df: DataFrame, groups: Mapping[str, tuple[Column | None, l
     spark = df.sparkSession
     m = spark.createDataFrame([(k, g, mdl) for k, (g, mdl) in meta.items()], "formula string, grp string, model string")
     out = fam.join(F.broadcast(m), "formula")
-    uni = F.col("model") == "univariable"
+    uni = (F.col("model") == "univariable") | F.lit(counts_on_adjusted)
     return out.select("grp", "model", "variable", "level",
                       F.when(uni, F.col("n")).alias("n"), F.when(uni, F.col("n_event")).alias("n_event"),
                       "hazard_ratio", "conf_low", "conf_high", "p_value")
@@ -382,7 +384,7 @@ def stage_adjusted_cox(spark: SparkSession, data_dir: str) -> DataFrame:
 def ch_hiv_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Univariable and mutually adjusted Cox models of survival on CH and HIV status."""
     df = scored_cohort(spark, data_dir)
-    out = _uni_and_adjusted(df, {"ch_hiv": (None, ["ch_status", "hiv_status"])})
+    out = _uni_and_adjusted(df, {"ch_hiv": (None, ["ch_status", "hiv_status"])}, counts_on_adjusted=True)
     return out.where(F.col("model") == "adjusted").unionByName(out.where(F.col("model") == "univariable")).select(
         "model", "variable", "level",
         F.col("n"), F.col("n_event"), "hazard_ratio", "conf_low", "conf_high", "p_value",
