@@ -213,3 +213,26 @@ def boxplot_stats(long: DataFrame, keys: Sequence[str], value: str = "value") ->
     )
 
 
+
+
+def merge_side_by_side(
+    tables: Mapping[str, DataFrame], keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Put result tables side by side, aligned on ``keys`` (e.g. variable, level).
+
+    Each table is tagged with its spanner name, the tags are stacked, and one
+    grouped pivot gives columns ``<spanner>__<value>``; rows missing from a
+    table get NULLs in its columns.
+    """
+    keys, values = list(keys), list(values)
+    tagged = None
+    for tag, df in tables.items():
+        part = df.select(*keys, *values, F.lit(tag).alias("__spanner"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    aggs = [F.first(v, ignorenulls=True).alias(v) for v in values]
+    wide = tagged.groupBy(*keys).pivot("__spanner", list(tables)).agg(*aggs)
+    if len(values) == 1:
+        wide = wide.select(*keys, *[F.col(t).alias(f"{t}__{values[0]}") for t in tables])
+    else:
+        wide = wide.select(*keys, *[F.col(f"{t}_{v}").alias(f"{t}__{v}") for t in tables for v in values])
+    return wide

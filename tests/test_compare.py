@@ -119,3 +119,11 @@ def test_level_counts_declared_levels(spark):
     df = df.withColumn("sex", F.when(F.col("sex").isin("MALE", "FEMALE"), F.col("sex")))
     got = {r["level"]: (r["n"], r["pct"]) for r in D.level_counts(df, [], ["sex"], {"sex": ["MALE", "FEMALE"]}).collect()}
     assert got == {"MALE": (2, 100.0), "FEMALE": (0, 0.0)}
+
+
+def test_merge_side_by_side(spark):
+    uni = spark.createDataFrame([("age", None, 1.5), ("sex", "FEMALE", 0.8)], "variable string, level string, hr double")
+    adj = spark.createDataFrame([("age", None, 1.4)], "variable string, level string, hr double")
+    out = D.merge_side_by_side({"univariable": uni, "adjusted": adj}, ["variable", "level"], ["hr"])
+    got = {r["variable"]: (r["univariable__hr"], r["adjusted__hr"]) for r in out.collect()}
+    assert got == {"age": (1.5, 1.4), "sex": (0.8, None)}
