@@ -1,15 +1,16 @@
 """Specimens ingested as they arrive at the lab, exactly once and without losing late rows.
 
-Each micro-batch is typed, deduplicated within itself, and appended only
-with rows whose full-row key is not yet in the specimen table.  The key makes
-the append idempotent: a micro-batch replayed after a restart (the
-checkpoint records which files each batch read) adds nothing twice, and a
-row arriving years late is still appended because no watermark discards it.
+Each arriving row gets a hash key of the whole raw row; streaming
+deduplication on that key keeps every key seen in the query's state store
+(checkpointed with the query), so a repeat arriving in any later
+micro-batch is dropped, and no watermark is set, so a row arriving years
+late is still kept.  The file sink and the checkpoint make the appends
+exactly-once across stops and restarts.  On a cluster, use the RocksDB
+state store provider so the key state lives on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,26 +24,16 @@ STREAM_COLUMNS = [
 
 
 def row_key(columns: list[str]) -> F.Column:
-    """A hash key of a whole raw row; NULL and NaN are encoded distinctly."""
+    """A hash key of a whole raw row; NULL is encoded distinctly from any text."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns]
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 
-def _append_new(sink_path: str):
+def deduplicated_specimens(stream: DataFrame) -> DataFrame:
+    """Typed specimen rows, each distinct raw row once across the whole stream."""
     raw_cols = [f.name for f in SCHEMAS["specimens"].fields]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.withColumn("row_key", row_key(raw_cols)).dropDuplicates(["row_key"])
-        try:
-            existing = spark.read.parquet(sink_path).select("row_key")
-            keyed = keyed.join(existing, "row_key", "left_anti")
-        except AnalysisException:
-            pass
-        typed = typed_specimen_columns(keyed).select(*STREAM_COLUMNS, "row_key")
-        typed.write.mode("append").parquet(sink_path)
-
-    return handle
+    keyed = stream.withColumn("row_key", row_key(raw_cols)).dropDuplicates(["row_key"])
+    return typed_specimen_columns(keyed).select(*STREAM_COLUMNS, "row_key")
 
 
 def run_specimen_stream(
@@ -55,10 +46,8 @@ def run_specimen_stream(
         .parquet(source_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(_append_new(sink_path))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+        deduplicated_specimens(stream).writeStream.format("parquet").option("path", sink_path)
+        .option("checkpointLocation", checkpoint_path).outputMode("append").trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
