@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,46 @@ def test_fisher(table, p):
     assert C.fisher_exact(np.array(table).T) == pytest.approx(p, abs=1e-6)
 
 
+def _fisher_brute(table):
+    # every table with the same margins, listed cell by cell
+    t = np.asarray(table)
+    rows, cols = t.sum(axis=1), t.sum(axis=0)
+    lf = [math.lgamma(k + 1) for k in range(t.sum() + 1)]
+    const = sum(lf[r] for r in rows) + sum(lf[c] for c in cols) - lf[t.sum()]
+    cutoff = const - sum(lf[x] for x in t.ravel()) + math.log1p(1e-7)
+    r, c = t.shape
+    total = 0.0
+    ranges = [range(min(rows[i], cols[j]) + 1) for i in range(r - 1) for j in range(c - 1)]
+    for cells in itertools.product(*ranges):
+        inner = np.array(cells).reshape(r - 1, c - 1)
+        top = np.hstack([inner, (rows[:-1] - inner.sum(axis=1))[:, None]])
+        full = np.vstack([top, cols - top.sum(axis=0)])
+        if (full < 0).any():
+            continue
+        lp = const - sum(lf[x] for x in full.ravel())
+        if lp <= cutoff:
+            total += math.exp(lp)
+    return min(1.0, total)
+
+
+@pytest.mark.parametrize("shape", [(2, 2), (2, 3), (3, 2), (2, 4), (3, 3)])
+def test_fisher_matches_brute_force(shape):
+    rng = np.random.default_rng(7)
+    for _ in range(15):
+        t = rng.integers(0, 6, size=shape)
+        if (t.sum(axis=0) == 0).any() or (t.sum(axis=1) == 0).any():
+            continue
+        assert C.fisher_exact(t) == pytest.approx(_fisher_brute(t), abs=1e-9)
+
+
+def test_fisher_large_two_row_table_is_exact():
+    # a 2x3 table of 7,055 rows: no work limit is reached
+    t = np.array([[2000, 1500, 30], [1800, 1700, 25]])
+    p = C.fisher_exact(t)
+    assert p is not None and 0 < p < 1e-4
+    assert C.fisher_exact(t.T) == pytest.approx(p, rel=1e-9)
+
+
 def test_fisher_chosen_for_sparse_table(spark):
     data = spark.createDataFrame(_table_rows([[3, 1], [1, 3]]), "g string, v string")
     r = C.categorical_tests(data, [], "g", ["v"]).first()
