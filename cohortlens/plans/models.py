@@ -24,6 +24,7 @@ from cohortlens.operators.survival import km_curve
 from cohortlens.plans.cohort import scored_cohort
 
 AGE = "age_at_diagnosis_corrected"
+
 BASE = ["hiv_status", "new_race", "sex", "smoking"]
 TIME, EVENT = "month_at_os", "os_event"
 
@@ -48,6 +49,13 @@ STAGE_POPULATIONS: dict[str, tuple[str | None, str | None]] = {
 }
 
 
+def _ratio(x: float | None) -> float | None:
+    """exp(x) for an odds or hazard ratio; a diverged coefficient gives infinity, not an error."""
+    if x is None or math.isnan(x):
+        return None if x is None else math.nan
+    return math.inf if x > 709.0 else math.exp(x)
+
+
 def logistic_grid_terms() -> list[list[str]]:
     """The study's nineteen logistic models of CH status, in report order."""
     models: list[list[str]] = []
@@ -98,9 +106,9 @@ def _odds_rows(f: Formula, fit: LOGIT.LogisticFit) -> list[dict]:
         p = c["p_value"] if c else None
         return {
             "variable": variable, "level": level, "n": fit.n,
-            "odds_ratio": math.exp(est) if est is not None else None,
-            "conf_low": math.exp(lo) if lo is not None else None,
-            "conf_high": math.exp(hi) if hi is not None else None,
+            "odds_ratio": _ratio(est),
+            "conf_low": _ratio(lo),
+            "conf_high": _ratio(hi),
             "p_value": p, "significant": (p < 0.05) if p is not None else None,
         }
 
@@ -230,9 +238,9 @@ def _hazard_rows(f: Formula, fit: COX.CoxFit, z: float = Z95) -> list[dict]:
         ok = est is not None and se is not None
         return {
             "variable": variable, "level": level,
-            "hazard_ratio": math.exp(est) if est is not None else None,
-            "conf_low": math.exp(est - z * se) if ok else None,
-            "conf_high": math.exp(est + z * se) if ok else None,
+            "hazard_ratio": _ratio(est),
+            "conf_low": _ratio(est - z * se) if ok else None,
+            "conf_high": _ratio(est + z * se) if ok else None,
             "p_value": p, "significant": (p < 0.05) if p is not None else None,
         }
 

@@ -122,3 +122,12 @@ def test_constant_column_is_aliased(spark):
     fit = logistic.fit_logistic(st, [f], w, profile=False)["m"]
     rows = {r["term"]: r for r in logistic.coefficient_rows(fit)}
     assert rows["c"]["estimate"] is None and rows["x"]["estimate"] is not None
+
+
+def test_ratio_of_diverged_coefficient_is_infinite():
+    from cohortlens.plans import models
+
+    assert models._ratio(1e6) == math.inf
+    assert models._ratio(-1e6) == 0.0
+    assert models._ratio(None) is None
+    assert models._ratio(0.0) == 1.0
