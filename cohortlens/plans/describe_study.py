@@ -123,7 +123,7 @@ def _site_strata(df: DataFrame) -> DataFrame:
 def fisher_exact_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fisher exact test of HIV status against CH status in each site group and overall."""
     df = _site_strata(cohort_rows(spark, data_dir))
-    t = C.categorical_tests(df, ["stratum"], "hiv_status", ["ch_status"], work_limit=50_000_000, always_fisher=True)
+    t = C.categorical_tests(df, ["stratum"], "hiv_status", ["ch_status"], work_limit=2_000_000_000, always_fisher=True)
     return t.select("stratum", "n", F.col("fisher_p_value").alias("p_value"))
 
 
