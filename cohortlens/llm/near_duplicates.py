@@ -9,12 +9,12 @@
    key.  Where that is cheaper, larger segments also give keys for each set with one
    shingle deleted, which catch segments that differ by one and count twice.  The
    allocation of each band is the cheapest whose keys reach H + 1 for all its documents.
-3. **Stars.**  Documents that share a key are compared with the smallest set among
-   them only.  One that doesn't match this centre can match another only if both
-   share a shingle that the centre lacks: those regroup by such shingles and are
-   starred again, until no group joins documents that aren't connected yet.
+3. **Links.**  Up to ``SMALL_GROUP`` documents that share a key are compared with each
+   other; in a larger group all are compared with two centres, which connects most of
+   them.  Those still outside their cluster's largest component are the queries of a
+   block-wise search through the cluster.
 
-All comparisons are exact, and no group is ever expanded into pairs.
+All comparisons are exact, and no large group is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from cohortlens.llm.graph import components, written
 from cohortlens.sources.tables import read_table
 
 BUCKET_BYTES = 32 << 20
+SMALL_GROUP = 64
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -188,51 +190,101 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("s", "hashes").mapInArrow(emit, "key bigint, s bigint, n int")
 
 
-def _compared(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, n, linked, beyond): whether the centre ``a`` and ``b`` match, and keys for b's shingles that a lacks.
-
-    Of those shingles, a partner that b and a don't explain must share the first few in
-    hash order (prefix filtering).
-    """
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that match."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, beyond, sizes = [], [], []
-            for a, x, y in zip(*(batch.column(k).to_pylist() for k in (0, 2, 3))):
+            linked = []
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                rest = y[x[at] != y]
-                both = len(y) - len(rest)
-                linked.append(100 * both >= percent * (len(x) + len(rest)))
-                needed = max(1, -(-percent * len(y) // 100) - both)
-                beyond.append(mix(rest[: max(0, len(rest) - needed + 1)] + mix(np.array([a]))[0]).view(np.int64))
-                sizes.append(len(y))
-            at = np.concatenate([[0], np.cumsum([len(x) for x in beyond])])
-            flat = np.concatenate([np.zeros(0, np.int64), *beyond])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int32()), pa.array(linked, pa.bool_()),
-                                              pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat))], ["a", "b", "n", "linked", "beyond"])
+                both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     b = pairs.join(sets.select(F.col("s").alias("b"), F.col("hashes").alias("y")), "b")
     both = b.join(sets.select(F.col("s").alias("a"), F.col("hashes").alias("x")), "a").select("a", "b", "x", "y")
-    return written(spark, both.mapInArrow(compare, "a bigint, b bigint, n int, linked boolean, beyond array<bigint>"), "compared-sets")
+    return both.mapInArrow(compare, "a bigint, b bigint")
+
+
+def _small_group_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) near enough in size, of groups of at most ``SMALL_GROUP`` sets."""
+    members = grouped.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "s"))).alias("members"))
+    each = members.select("members", F.posexplode("members").alias("at", "x"))
+    larger = F.filter(F.slice("members", F.col("at") + 2, SMALL_GROUP), lambda y: 100 * F.col("x.n") >= percent * y["n"])
+    return each.select(F.col("x.s").alias("a"), F.explode(larger["s"]).alias("b"))
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray], step: int = 8192) -> np.ndarray:
+    """Sizes of the intersections of all left with all right sets, summed over ranges of common hashes."""
+    x, y = np.concatenate(left), np.concatenate(right)
+    x_row, y_row = (np.repeat(np.arange(len(s)), [len(v) for v in s]) for s in (left, right))
+    common = np.intersect1d(x, y)
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), step):
+        some, dense = common[at : at + step], []
+        for values, row, n in ((x, x_row, len(left)), (y, y_row, len(right))):
+            place = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            there = some[place] == values
+            dense.append(np.zeros((n, len(some)), np.float32))
+            dense[-1][row[there], place[there]] = 1
+        total += dense[0] @ dense[1].T
+    return total
+
+
+def _leftover_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that the stars missed, for ``members`` (s, cluster, root).
+
+    Most of a cluster is connected by now.  Only sets outside its largest component
+    are compared with all others of the cluster, in blocks of about ``BLOCK`` by
+    ``BLOCK``; a block tells one link for each set and component that it finds.
+    """
+    sizes = members.groupBy("cluster", "root").count()
+    sizes = sizes.groupBy("cluster").agg(F.sum("count").alias("all"), F.max(F.struct("count", "root")).alias("main"))
+    sizes = sizes.withColumn("open", F.col("all") - F.col("main.count")).where("open > 0")
+    rows = members.join(sizes, "cluster").join(sets, "s")
+    blocks = {side: F.ceil(F.col(side) / BLOCK).cast("int") for side in ("open", "all")}
+    own = {side: F.pmod(F.xxhash64("s"), n).cast("int") for side, n in blocks.items()}
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    columns = ["s", "root", "hashes"]
+    queries = rows.where(F.col("root") != F.col("main.root")).select("cluster", own["open"].alias("i"), every(blocks["all"]).alias("j"), F.lit(True).alias("query"), *columns)
+    others = rows.select("cluster", every(blocks["open"]).alias("i"), own["all"].alias("j"), F.lit(False).alias("query"), *columns)
+
+    def compare(table: pa.Table) -> pa.Table:
+        query = table["query"].to_numpy()
+        s, root = table["s"].to_numpy(), table["root"].to_numpy()
+        hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
+        left, right = np.flatnonzero(query), np.flatnonzero(~query)
+        a = b = np.zeros(0, np.int64)
+        if len(left) and len(right):
+            n = np.array([len(x) for x in hashes])
+            both = _overlaps([hashes[k] for k in left], [hashes[k] for k in right]).astype(np.int64)
+            union = n[left][:, None] + n[right][None, :] - both
+            i, j = np.nonzero((100 * both >= percent * union) & (root[left][:, None] != root[right][None, :]))
+            _, one = np.unique(np.stack([i, root[right][j]]), axis=1, return_index=True)
+            a, b = s[left][i[one]], s[right][j[one]]
+        return pa.table({"a": a, "b": b})
+
+    return queries.union(others).groupBy("cluster", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def linked_sets(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) for all of ``sets`` (s, hashes) that have a partner."""
-    groups = _keys(sets, percent).withColumns({"root": F.col("s"), "open": F.lit(True)})
-    links, found = None, spark.createDataFrame([], "node bigint, root bigint")
-    while True:
-        centre = groups.groupBy("key").agg(F.min(F.struct("n", "s")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high"), F.max("open").alias("open"))
-        centre = centre.where("low < high and open").select("key", F.col("centre.s").alias("a"))
-        pairs = groups.select("key", F.col("s").alias("b")).join(centre, "key").where("a != b").select("a", "b").distinct()
-        compared = _compared(spark, pairs, sets, percent)
-        if compared.isEmpty():
-            return found
-        new = compared.where("linked").select("a", "b")
-        links = new if links is None else links.union(new)
-        found = components(spark, links)
-        open_ = compared.join(found.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
-        groups = open_.select(F.explode("beyond").alias("key"), F.col("b").alias("s"), "n", "root", (~F.col("linked")).alias("open"))
+    groups = _keys(sets, percent)
+    about = groups.groupBy("key").agg(F.count("*").alias("size"), F.min("s").alias("low"), F.max("s").alias("high")).where("low < high")
+    grouped = groups.join(about, "key")
+    large = grouped.where(F.col("size") > SMALL_GROUP)
+    stars = large.select("s", F.explode(F.array("low", "high")).alias("a")).where("a != s").select("a", F.col("s").alias("b")).distinct()
+    stars = written(spark, stars, "star-pairs")
+    pairs = stars.union(_small_group_pairs(grouped.where(F.col("size") <= SMALL_GROUP), percent)).distinct()
+    links = written(spark, _links(pairs, sets, percent), "set-links")
+    found = components(spark, links)
+    if stars.isEmpty():
+        return found
+    clusters = components(spark, stars).select(F.col("node").alias("s"), F.col("root").alias("cluster"))
+    members = clusters.join(found.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
+    more = written(spark, _leftover_links(members, sets, percent), "leftover-links")
+    return found if more.isEmpty() else components(spark, links.union(more))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
