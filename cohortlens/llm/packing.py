@@ -21,7 +21,7 @@ from cohortlens.llm.arrays import text_slices, words
 from cohortlens.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 
 
 class WordEncoder:

@@ -3,8 +3,8 @@
 Addresses that a rule accepts or rejects train two character models.  Each gives the
 next character from the two before it, and leans on shorter contexts the less it has
 seen of the longer one.  An address passes when its log likelihood per character under
-the accepted model, less that under the rejected one, reaches a limit calibrated on the
-accepted addresses.
+the accepted model, less that under the rejected one, reaches a limit: halfway between
+the typical accepted and the typical rejected address.
 """
 
 from __future__ import annotations
@@ -66,12 +66,11 @@ def character_model(spelt: DataFrame, strength: float = 2.0) -> DataFrame:
     return counts.select("gram", (ratio["allow"] - ratio["block"]).alias("gain"))
 
 
-def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, id_column: str = "page_id", url_column: str = "url", passing: float = 0.95) -> DataFrame:
+def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """(id, host, path, rule, verdict, score) of every page.
 
-    ``passing``: the share of accepted addresses that the calibrated limit lets through.
     A null address is spelt like an empty one.  Without accepted or rejected addresses
-    to learn from, all scores and the limit are near 0.  Repeated rows are judged alike.
+    to learn from, the limit is 0.  Repeated rows are judged alike.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select(pages[id_column].alias("id"), pages[url_column].alias("url"))
@@ -80,7 +79,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[tuple[str, st
     model = written(spark, character_model(rows.select("spelling", "label")), "url-model")
     scores = _grams(rows.select("spelling").distinct(), "spelling").join(F.broadcast(model), "gram").groupBy("spelling").agg(F.avg("gain").alias("score"))
     scored = written(spark, rows.join(scores, "spelling"), "url-scores")
-    limit = scored.where("label = 'allow'").agg(F.percentile_approx("score", 1 - passing, 10_000)).first()[0] or 0.0
+    typical = scored.where("label is not null").groupBy("label").agg(F.percentile_approx("score", 0.5, 10_000).alias("score")).collect()
+    limit = sum(r["score"] for r in typical) / 2 if len(typical) == 2 else 0.0
     method = F.when(F.col("score") >= limit, "allow").otherwise("block")
     return scored.select(F.col("id").alias(id_column), "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("label", method).alias("verdict"), "score")
 
