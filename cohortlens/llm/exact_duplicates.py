@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from cohortlens.llm.graph import written
 from cohortlens.session import fresh_path
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space set aside for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -45,13 +48,15 @@ def follow_digests(
     pattern = f"{source[:-1]}[{source[-1]}]"  # unlike a plain path, a pattern may also be a single file
     stream = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_at_once).parquet(pattern)
     groups = _located(stream, id_column, text_column, digest).groupBy("digest").agg(F.max("at").alias("last"), F.count("*").alias("copies"))
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for k, v in STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         writer = groups.writeStream.outputMode("update").option("checkpointLocation", os.path.join(state, "checkpoint")).trigger(availableNow=True)
         writer.foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{log}/batch={n}")).start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     changes = spark.read.schema(groups.schema).parquet(log)
     return changes.groupBy("digest").agg(F.max(F.struct("copies", "last")).alias("now")).select("digest", "now.last", "now.copies")
 
