@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # year-month-day or year/month/day, one- or two-digit month and day, with an
 # optional midnight time suffix as written by spreadsheet exports.
-DATE_DASH_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})( 00:00:00)?$"
-DATE_SLASH_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2})( 00:00:00)?$"
+DATE_DASH_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})( 00:00:00)?\z"
+DATE_SLASH_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2})( 00:00:00)?\z"
 # A plain decimal number with an optional sign.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c: str | Column) -> Column:

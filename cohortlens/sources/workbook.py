@@ -69,7 +69,7 @@ def parse_workbook(content: bytes, sheet: str | None) -> Iterator[tuple[str, int
         for i, xf in enumerate(xfs):
             fid = int(xf.get("numFmtId", "0"))
             code = custom.get(fid, "")
-            if fid in DATE_FORMAT_IDS or (code and re.search(r"[dy]", re.sub(r'"[^"]*"', "", code))):
+            if fid in DATE_FORMAT_IDS or (code and re.search(r"[dy]", re.sub(r'"[^"]*"|\[[^\]]*\]', "", code))):
                 date_styles.add(i)
     root = ET.fromstring(zf.read(path))
     name = chosen.get("name")
@@ -119,14 +119,16 @@ def ingest_workbooks(spark: SparkSession, folder: str, sheet: str | None = None)
     """One wide text table from a folder of workbooks, headers as unique snake_case.
 
     The first row of each sheet is its header; a file's columns are matched
-    to others by normalised name.  Rows keep their source file and sheet row
+    to others by normalised name.  A column without a header is called
+    ``column_`` and its number.  Rows keep their source file and sheet row
     number.
     """
     cells = workbook_cells(spark, folder, sheet)
     first = cells.groupBy("source_file").agg(F.min("row_number").alias("__header_row"))
     cells = cells.join(first, "source_file")
-    headers = cells.where(F.col("row_number") == F.col("__header_row")).select(
-        "source_file", "column_index", F.col("value").alias("header")
+    header = F.max(F.when(F.col("row_number") == F.col("__header_row"), F.col("value")))
+    headers = cells.groupBy("source_file", "column_index").agg(
+        F.coalesce(header, F.concat(F.lit("column_"), F.col("column_index") + 1)).alias("header")
     )
     per_file = headers.groupBy("source_file").agg(
         F.sort_array(F.collect_list(F.struct("column_index", "header"))).alias("hs")

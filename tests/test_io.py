@@ -151,3 +151,24 @@ def test_refresh_window_applied_once(spark, sf0001):
     again = io_jobs.refresh_cohort(spark, sf0001, base, base + ".log", cut, end)
     assert first.count() == again.count()
     assert spark.read.parquet(base + ".log").count() == 1
+
+
+def test_refresh_with_one_late_call(spark, sf001):
+    """A call that moves a saved specimen to another record number leaves no stale row behind."""
+    t = io_jobs.StudyTables(spark, sf001)
+    specimen = F.regexp_extract("patient_id", r"^CHP(\d+)_", 1).cast("long")
+    late = t.ch_calls.where("mrn is not null").withColumn("specimen_id", specimen).join(
+        t.specimens.where("baseline_sample = 1").select("specimen_id", "received_at"), "specimen_id"
+    ).where("received_at < called_at").agg(F.max("called_at")).first()[0]
+    end = late + dt.timedelta(microseconds=1)
+    base = fresh_path(spark, "late-call")
+    io_jobs.cohort_from_analysis(io_jobs.analysis_rows(io_jobs.upto(t, late))).write.parquet(base)
+    got = io_jobs.refresh_cohort(spark, sf001, base, base + ".log", late, end)
+    want = io_jobs.cohort_from_analysis(io_jobs.analysis_rows(io_jobs.upto(t, end))).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_date_followed_by_a_line_break_is_no_date(spark):
+    row = spark.createDataFrame([("2019-01-02\n", "2019/01/02")], "a string, b string")
+    got = row.select(P.parse_date_text("a").alias("a"), P.parse_date_text("b").alias("b")).first()
+    assert got.a is None and got.b == dt.date(2019, 1, 2)
