@@ -107,7 +107,7 @@ def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     df = scored_cohort(spark, data_dir).where(F.col("ch_status").isNotNull())
     kinds = cohort_kinds(spark, data_dir)
     cats = [v for v in TABLE_VARIABLES if kinds[v] != D.CONTINUOUS]
-    return C.categorical_tests(df, [], "ch_status", cats).select(
+    return C.categorical_tests(df, [], "ch_status", cats, fisher="never").select(
         "variable", "n", "statistic", "df", "p_value", "min_expected"
     )
 
@@ -123,7 +123,7 @@ def _site_strata(df: DataFrame) -> DataFrame:
 def fisher_exact_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fisher exact test of HIV status against CH status in each site group and overall."""
     df = _site_strata(cohort_rows(spark, data_dir))
-    t = C.categorical_tests(df, ["stratum"], "hiv_status", ["ch_status"], work_limit=2_000_000_000, always_fisher=True)
+    t = C.categorical_tests(df, ["stratum"], "hiv_status", ["ch_status"], fisher="always", spread_limit=None)
     return t.select("stratum", "n", F.col("fisher_p_value").alias("p_value"))
 
 

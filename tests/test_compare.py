@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import compare as C
 from cohortlens.operators import describe as D
+from cohortlens.operators import two_rows
 
 
 def _table_rows(table, group="g", var="v"):
@@ -80,6 +81,31 @@ def test_fisher_large_two_row_table_is_exact():
     assert C.fisher_exact(t.T) == pytest.approx(p, rel=1e-9)
 
 
+@pytest.mark.parametrize("columns", [1, 2, 3, 4, 5])
+def test_two_row_shares_match_brute_force(columns, monkeypatch):
+    monkeypatch.setattr(two_rows, "BLOCK", 3)
+    rng = np.random.default_rng(columns)
+    for _ in range(12):
+        t = rng.integers(0, 6, size=(2, columns)) + [[0], [1]]
+        table = two_rows.TwoRowTable(t[0].tolist(), t.sum(axis=0).tolist())
+        total = sum(table.share(k, 4) for k in range(4))
+        assert table.p_value(total) == pytest.approx(_fisher_brute(t) if columns > 1 else 1.0, rel=1e-9)
+
+
+def test_two_row_shares_of_a_large_table():
+    t = np.array([[2000, 1500, 30], [1800, 1700, 25]])
+    table = two_rows.TwoRowTable(t[1].tolist(), t.sum(axis=0).tolist())
+    assert table.p_value(table.share(0, 1)) == pytest.approx(C.fisher_exact(t), rel=1e-6)
+
+
+def test_tables_past_the_direct_search_are_tested_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(C, "fisher_exact", lambda table: None)
+    data = spark.createDataFrame([("s", *r) for r in _table_rows([[3, 1, 0], [1, 2, 4]])] + [(None, *r) for r in _table_rows([[1, 9], [11, 3]])],
+                                 "stratum string, g string, v string")
+    got = {r["stratum"]: (r["test"], r["fisher_p_value"]) for r in C.categorical_tests(data, ["stratum"], "g", ["v"], fisher="always").collect()}
+    assert got["s"] == ("fisher", pytest.approx(0.103030, abs=1e-6)) and got[None][1] == pytest.approx(0.002759, abs=1e-6)
+
+
 def test_fisher_chosen_for_sparse_table(spark):
     data = spark.createDataFrame(_table_rows([[3, 1], [1, 3]]), "g string, v string")
     r = C.categorical_tests(data, [], "g", ["v"]).first()
