@@ -9,6 +9,8 @@ never re-join the specimen table by an id that may repeat.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ DATE_COLUMNS = ["dob", "specimen_date", "vital_status_date", "treatment_date"]
 LAG_COLUMNS = ["specimen_to_surgery_lag", "specimen_to_treatment_lag"]
 CLOCK_COLUMNS = ["grim_age_accel", "horvath13", "horvath13_acce", "dunedin_pace"]
 
+CALL_DETAILS = ["n_variants", "max_vaf", "top_gene", "called_at"]
+
 EXCLUDE_LIST = "exclude_from_analysis"
 STATUS_BEFORE_LIST = "treatment_status_before"
 STATUS_AFTER_LIST = "treatment_status_after_start"
@@ -102,22 +106,23 @@ def identified_call_rows(t: StudyTables) -> DataFrame:
         xw["sample_id_fo_chip_from_du"],
         xw["study_id_correct"],
         R.declare_levels(calls["ch"], R.LEVELS["ch_status"]).alias("ch_status"),
+        *[calls[c] for c in CALL_DETAILS],
     )
 
 
 def calls_identified(spark: SparkSession, data_dir: str) -> DataFrame:
     """CH calls joined to the crosswalk by record number and result file name."""
-    return identified_call_rows(StudyTables(spark, data_dir))
+    return identified_call_rows(StudyTables(spark, data_dir)).drop(*CALL_DETAILS)
 
 
 # ---------------------------------------------------------------- link
 def linked_rows(t: StudyTables) -> DataFrame:
-    """Every kept specimen column plus mrn, patient_id, ch_status of its call(s)."""
+    """Every kept specimen column plus mrn, patient_id, ch_status and details of its call(s)."""
     calls = identified_call_rows(t).withColumnsRenamed(
         {"batch": "call_batch", "chip_barcode": "call_chip_barcode"}
     )
     return link.routed_link(
-        excluded_rows(t), calls, "batch", LINK_ROUTES, ["mrn", "patient_id", "ch_status"]
+        excluded_rows(t), calls, "batch", LINK_ROUTES, ["mrn", "patient_id", "ch_status", *CALL_DETAILS]
     )
 
 
@@ -296,7 +301,8 @@ def enriched_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFra
     rows = with_dictionary(rows, t.category_map)
     rows = with_site_stage(rows)
     smoke = smoking_merged_rows(t).where(F.col("mrn").isNotNull()).select(
-        F.col("mrn").alias("__smoke_mrn"), F.col("smoking_registry").alias("smoking")
+        F.col("mrn").alias("__smoke_mrn"), F.col("patient_id").alias("registry_patient_id"),
+        F.col("smoking_registry").alias("smoking"), "smoking_registry", "smoking_ehr", "smoking_questionnaire",
     )
     rows = rows.join(smoke, rows["mrn"] == smoke["__smoke_mrn"], "left").drop("__smoke_mrn")
     return rows.withColumn("sex", R.declare_levels("sex", R.LEVELS["sex"]))
@@ -312,9 +318,9 @@ def with_levels(df: DataFrame) -> DataFrame:
     )
 
 
-def analysis_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFrame:
-    """The analysis table: one row per linked specimen (and smoking match)."""
-    return with_levels(enriched_rows(t, keep_mrns).select("baseline_sample", *ANALYSIS_COLUMNS))
+def analysis_rows(t: StudyTables, keep_mrns: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """The analysis table: one row per linked specimen (and smoking match), with ``more`` columns if named."""
+    return with_levels(enriched_rows(t, keep_mrns).select("baseline_sample", *ANALYSIS_COLUMNS, *more))
 
 
 def analysis_dataset(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

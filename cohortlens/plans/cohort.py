@@ -57,8 +57,10 @@ def use_saved_cohort(spark: SparkSession, data_dir: str, path: str) -> DataFrame
 
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis table of one data folder, written once and read back."""
-    return _persisted(spark, data_dir, "analysis", lambda: analysis_rows(StudyTables(spark, data_dir)))
+    """The analysis table of one data folder with each call's gene and clone size, written once and read back."""
+    return _persisted(
+        spark, data_dir, "analysis", lambda: analysis_rows(StudyTables(spark, data_dir), more=["top_gene", "max_vaf"])
+    )
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.recode import LEVELS
+from cohortlens.operators.describe import merge_side_by_side
 from cohortlens.plans import cleaning, describe_study, models, survival_study
 from cohortlens.plans.cohort import cohort_from_analysis, use_saved_cohort
 from cohortlens.session import fresh_path
@@ -78,6 +80,46 @@ def survival_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_results(spark, data_dir, SURVIVAL_TABLES, out_dir)
 
 
+def beside_adjusted(rows: DataFrame) -> DataFrame:
+    """Univariable and adjusted hazard ratios side by side, per report table, variable and level.
+
+    A side without a row gives NULLs; ``n`` and ``n_event`` are the univariable model's.
+    """
+    def of(model: str, column: str):
+        return F.max(F.when(F.col("model") == model, F.col(column)))
+
+    ratios = ("hazard_ratio", "conf_low", "conf_high", "p_value")
+    return rows.groupBy("report_table", "variable", "level").agg(
+        *[of("univariable", c).alias(c) for c in ("n", "n_event")],
+        *[of(model, c).alias(f"{short}_{c}") for short, model in (("uni", "univariable"), ("adj", "adjusted")) for c in ratios],
+    )
+
+
+def strata_side_by_side(table: DataFrame, stratum: str) -> DataFrame:
+    """One row per level; each stratum has a map from group to its count and percent, and its test."""
+    groups = F.map_from_entries(F.collect_list(F.struct("grp", F.struct("n", "pct")))).alias("groups")
+    cells = table.groupBy(stratum, "level", "test", "p_value").agg(groups)
+    names = sorted(r[0] for r in table.select(stratum).distinct().collect())  # a few declared strata
+    return merge_side_by_side({s: cells.where(F.col(stratum) == s) for s in names}, ["level"], ["groups", "test", "p_value"])
+
+
+def merged_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The study's merged tables: writes hazard ratios and tumour-site tables, and returns the hazard ratios."""
+    out_dir = out_dir or fresh_path(spark, "merged_report_tables")
+    whole = models.univariable_cox(spark, data_dir).withColumnRenamed("covariate_set", "report_table")
+    by_hiv = models.subgroup_cox(spark, data_dir).withColumn("report_table", F.concat(F.lit("hiv_"), "hiv_status")).drop("hiv_status")
+    merged = beside_adjusted(whole.unionByName(by_hiv))
+    merged.write.partitionBy("report_table").parquet(os.path.join(out_dir, "hazard_ratios"))
+    for name, job, stratum in (
+        ("site_by_hiv_within_ch", describe_study.site_by_hiv_within_ch, "stratum"),
+        ("ch_by_hiv_within_site", describe_study.site_stratified_tables, "site"),
+    ):
+        rows = os.path.join(out_dir, name, "rows")
+        job(spark, data_dir).write.parquet(rows)
+        strata_side_by_side(spark.read.parquet(rows), stratum).write.parquet(os.path.join(out_dir, name, "side_by_side"))
+    return spark.read.parquet(os.path.join(out_dir, "hazard_ratios")).select(merged.columns)
+
+
 def study_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole report: cohort, descriptive tables, curves, tests and models, as tables."""
     out_dir = out_dir or fresh_path(spark, "study_results")
