@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,39 +24,62 @@ from cohortlens.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 1_500_000
+#: Latin letters and digits, then ASCII punctuation.
+ENDED_WORD = r"^(?P<word>[0-9A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<end>[!-/:-@\[-`{-~]+)$"
 
 
 class WordEncoder:
     """Token ids of texts, for tokenizers that treat white space as a mere separator.
 
     Each distinct word is encoded once and remembered, up to ``CACHED_WORDS`` of them.
+    Where the tokenizer cuts punctuation off the end of a word, the word takes the ids of
+    its two parts, so that "end", "end," and "end." cost one encoding.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        cut = self.tokenizer.pre_tokenizer
+        self.cuts_endings = cut is not None and all(len(cut.pre_tokenize_str(x + end)) == 2 for x in "aé1" for end in punctuation)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _remember(self, new: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known = pa.concat_arrays([self.known, new])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _look_up(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the remembered words at these places, one after the other, and how many each has."""
+        first, n = self.starts[place], self.starts[place + 1] - self.starts[place]
+        before = np.cumsum(n) - n
+        return self.ids[np.arange(n.sum()) + np.repeat(first - before, n)], n
+
+    def _learn(self, new: pa.Array) -> None:
+        cut = pc.extract_regex(new, ENDED_WORD) if self.cuts_endings else pa.nulls(len(new), pa.struct([("word", pa.string()), ("end", pa.string())]))
+        parts, composed = cut.drop_null().flatten(), new.filter(pc.is_valid(cut))
+        whole = pc.unique(pa.concat_arrays([new.filter(pc.is_null(cut)), *parts]))
+        whole = whole.filter(pc.is_null(pc.index_in(whole, self.known)))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(whole.to_pylist(), add_special_tokens=False)]
+        self._remember(whole, np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+        if len(composed):
+            ids, n = self._look_up(np.stack([pc.index_in(part, self.known).to_numpy() for part in parts], axis=1).ravel())
+            self._remember(composed, ids, n.reshape(-1, 2).sum(axis=1))
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by the end-of-document id, and where each text starts."""
         distinct, index, at = words(texts)
-        listed = distinct.to_pylist()
+        distinct = distinct.cast(pa.string())
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        new = [w for w in listed if w not in self.known]
-        if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            ends = self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)
-            self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        place = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[index]
-        first, n = self.starts[place], self.starts[place + 1] - self.starts[place]
+        place = pc.index_in(distinct, self.known)
+        if place.null_count:
+            self._learn(distinct.filter(pc.is_null(place)))
+            place = pc.index_in(distinct, self.known)
+        ids, n = self._look_up(place.to_numpy()[index])
         before = np.concatenate([[0], np.cumsum(n)])
-        ids = self.ids[np.arange(before[-1]) + np.repeat(first - before[:-1], n)]
         ends = before[at[1:]] + np.arange(1, len(texts) + 1)
         out = np.full(len(ids) + len(texts), END_OF_DOCUMENT, np.uint32)
         own = np.ones(len(out), bool)

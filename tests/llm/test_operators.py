@@ -219,3 +219,14 @@ def test_odd_rows_do_not_stop_operators(spark, odd_docs):
     assert line_runs.drop_repeated_runs(spark, docs).count() == len(odd_docs)
     assert licences.scan_licences(docs).count() == personal_data.find_personal_data(docs).count() == len(odd_docs)
     assert preference_quality.text_features(pa.array(["", "a\nb"])).shape == (2, preference_quality.N_FEATURES)
+
+
+def test_words_with_end_punctuation_encode_as_in_their_text():
+    definition = packing.read_tokenizer()
+    texts = ["end end, END. end!? (end) end's, 12%", "x…. é, q́, ab<|endoftext|> <|endoftext|>, _a_ é; ß: ǆ)", "", "end, 12% ... ,", "don't' 'tis I'll- a,b c.,d ª. ×! 한국어."]
+    encode, plain = packing.WordEncoder(definition), Tokenizer.from_str(definition)
+    assert encode.cuts_endings
+    for _ in range(2):
+        ids, at = encode(pa.array(texts))
+        found = [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])]
+        assert found == [plain.encode(t, add_special_tokens=False).ids + [packing.END_OF_DOCUMENT] for t in texts]
