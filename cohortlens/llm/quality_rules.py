@@ -36,18 +36,33 @@ class Bands:
     ``whole``: (from this many bytes, lowest, highest) for whole documents, in
     ascending order.  ``chunk``: the same limits for each chunk of ``chunk_bytes``;
     a document fails when more than ``odd_share`` of its full chunks do.
+
+    The limits come from English, French, German and Spanish documents labelled good:
+    their lowest and highest ratio at each length, widened by one standard deviation.
+    From 2048 bytes on, where random hex digits compress worse than any of them, the
+    highest ratio lies halfway to those.  No labelled document had fewer than 256 bytes
+    or more than 32768, so the limits there are wide.  Other scripts need their own.
     """
 
     whole: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 2.0),
-        (256, 0.48, 1.02),
-        (512, 0.46, 0.90),
-        (1024, 0.43, 0.80),
-        (4096, 0.39, 0.75),
-        (16384, 0.36, 0.72),
-        (65536, 0.30, 0.72),
+        (256, 0.574, 0.753),
+        (362, 0.514, 0.731),
+        (512, 0.520, 0.704),
+        (724, 0.486, 0.642),
+        (1024, 0.477, 0.594),
+        (1448, 0.466, 0.554),
+        (2048, 0.456, 0.525),
+        (2896, 0.444, 0.507),
+        (4096, 0.431, 0.496),
+        (5793, 0.419, 0.494),
+        (8192, 0.419, 0.484),
+        (11585, 0.408, 0.483),
+        (16384, 0.395, 0.465),
+        (32768, 0.350, 0.465),
+        (65536, 0.300, 0.465),
     )
-    chunk: tuple[float, float] = (0.38, 0.80)
+    chunk: tuple[float, float] = (0.439, 0.500)
     chunk_bytes: int = 4096
     odd_share: float = 0.5
     min_words: int = 50

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up documents, against plain computations of the same thing."""
 
+import base64
 import hashlib
 import os
 import random
@@ -96,6 +97,21 @@ def test_quality_counts(spark, odd_docs):
     assert kept.columns == DOCS.replace(",", "").split()[::2] and {r.doc_id for r in kept.collect()} == {5, 6, 10}
 
 
+def test_compression_limits_tell_prose_from_junk(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    found = quality_rules.judge_quality(docs).where("not base_failed").join(labels, "doc_id").join(docs.select("doc_id", F.octet_length("text").alias("size")), "doc_id").toPandas()
+    good = found["quality"] == 1
+    assert found[good]["kept"].mean() > 0.98 and not found[~good & (found["size"] >= 2048)]["kept"].any()
+    draw = random.Random(4)
+    for size in (2500, 5000, 7000, 10_000, 40_000, 100_000):  # random data, made up for the test
+        data = draw.randbytes(size)
+        for code in (data.hex(), base64.b64encode(data).decode()):
+            text = " ".join(code[k : k + 16] for k in range(0, size, 16))
+            assert not quality_rules.measure(pa.array([text]), quality_rules.Bands())["kept"][0]
+
+
 def test_packing_round_trip(spark, odd_docs):
     tokenizer = Tokenizer.from_str(packing.read_tokenizer())
     rows = packing.pack_documents(table(spark, [d for d in odd_docs if d[0] != 5]), packing.read_tokenizer()).collect()
