@@ -102,7 +102,8 @@ def measure(texts: pa.Array, bands: Bands) -> dict[str, np.ndarray]:
     if len(word) > 2:
         a = mix(word + 1 + (row.astype(np.uint64) << np.uint64(32)))
         b = mix(a[:-2] + word[1:-1].astype(np.uint64))
-        twice = repeated(mix(b + word[2:].astype(np.uint64)) | np.uint64(1)) & (row[2:] == row[:-2])
+        twice = row[2:] == row[:-2]
+        twice[twice] = repeated(mix(b + word[2:].astype(np.uint64))[twice])
         for k in range(3):
             in_window[k : len(word) - 2 + k] |= twice
     n_repeat = per_row(in_window, at)

@@ -97,6 +97,11 @@ def test_quality_counts(spark, odd_docs):
     assert kept.columns == DOCS.replace(",", "").split()[::2] and {r.doc_id for r in kept.collect()} == {5, 6, 10}
 
 
+def test_repeats_end_with_the_text():
+    texts = ["a b c d a b", "c x y"]  # the end of the first and the start of the second read like its start
+    assert quality_rules.measure(pa.array(texts), quality_rules.Bands())["n_repeat_words"].tolist() == [0, 0]
+
+
 def test_compression_limits_tell_prose_from_junk(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
