@@ -1,19 +1,20 @@
-"""Delete passages of whole lines that occurred before, with a distributed suffix array.
-
-Every document is a sequence of line ids.  Prefix doubling ranks the suffixes that
-start at each line by their first 1, 2, 4, ... lines: the rank at one depth and the
-rank as many lines further on give the rank at twice that depth.  Suffixes of equal
-rank form an interval of the suffix array whose common prefix is at least that
-long; those alone in their interval drop out, so each round handles only lines that
-still repeat.  Any longer stretch is told by the two ranks that cover it.
-
-A run counts when it holds ``min_words`` words.  A repeated run is covered by the
-shortest counting runs that start or end at each of its lines, so doubling ends at a
-depth that ``min_words`` fixes, however long documents or repeats are.
+"""Delete passages that occurred before, wherever in a line they start or end.
+
+A passage counts when it holds ``min_words`` words, so all that repeats is covered by
+windows of just that many words that occur again.  Hashes of longer and longer runs of
+words come from prefix doubling: the hash at one depth and the one as many words further
+on give the hash at twice that depth.
+
+To compare all windows would cost a row per word.  Each window therefore names the
+smallest hash among the shorter runs inside it.  Equal windows name the same one, and
+neighbours mostly share theirs, so few rows tell which windows can repeat at all.  Only
+those are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,114 +22,92 @@ from cohortlens.llm.graph import written
 from cohortlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-
-
-def _line_ids(docs: DataFrame) -> DataFrame:
-    """Lines that hold a word: document key, index among them, position in the text, words, 128-bit id."""
-    lines = F.transform(
-        F.split("text", "\n"),
-        lambda line, at: F.struct(
-            at.alias("at"), F.regexp_count(line, F.lit(WORD)).alias("words"),
-            F.xxhash64(line).alias("a"), F.xxhash64(line, F.lit(1)).alias("b"),
-        ),
-    )
-    return docs.select("doc", F.posexplode(F.filter(lines, lambda x: x["words"] > 0)).alias("i", "line")).select("doc", "i", "line.*")
-
-
-def _ranked(spark: SparkSession, rows: DataFrame, keys: list[str], keep: list[str]) -> DataFrame:
-    """Rank rows by their keys, in order; rows whose keys occur once are left out."""
-    order = rows.groupBy(*keys).count().where("count > 1").orderBy(*keys)
-    order = order.select(*keys, F.monotonically_increasing_id().alias("rank"))
-    return written(spark, rows.join(order, keys).select(*keep, "rank"), "suffix-ranks")
-
-
-def suffix_ranks(spark: SparkSession, lines: DataFrame, depth: int) -> DataFrame:
-    """Lines that repeat, with ``ranks``: those of the suffix by its first 1, 2, 4, ... lines, up to ``depth``."""
-    level = _ranked(spark, lines.dropDuplicates(["doc", "i"]), ["a", "b"], ["doc", "i", "at", "words"])
-    levels, k = [level.withColumn("k", F.lit(0))], 0
-    while 2 << k <= depth and not level.isEmpty():
-        ahead = level.select("doc", (F.col("i") - (1 << k)).alias("i"), F.col("rank").alias("then"))
-        level = _ranked(spark, level.withColumnRenamed("rank", "first").join(ahead, ["doc", "i"]), ["first", "then"], ["doc", "i", "at", "words"])
-        k += 1
-        levels.append(level.withColumn("k", F.lit(k)))
-    every = levels[0]
-    for one in levels[1:]:
-        every = every.unionByName(one)
-    by_line = every.repartition("doc").groupBy("doc", "i", "at", "words").agg(F.sort_array(F.collect_list(F.struct("k", "rank"))).alias("ranks"))
-    return by_line.withColumn("ranks", F.col("ranks.rank"))
-
-
-def _shortest(lines: Column, step: int, min_words: int) -> Column:
-    """How many of these lines, each next to the one before, reach ``min_words`` words; 0 when they don't."""
-    found = F.aggregate(
-        lines, F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")),
-        lambda s, x: F.when((s["words"] < min_words) & (x["i"] == lines[0]["i"] + step * s["n"]),
-                            F.struct((s["n"] + 1).alias("n"), (s["words"] + x["words"]).alias("words"))).otherwise(s),
-    )
-    return F.when(found["words"] >= min_words, found["n"]).otherwise(0)
-
-
-def counting_runs(ranked: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of repeating lines that start or end at each line and hold ``min_words`` words.
-
-    ``length``, ``head`` and ``tail`` are equal for runs of equal lines: the ranks, at the
-    greatest depth that fits, of the run's first and last stretch.
-    """
-    lines = F.sort_array(F.collect_list(F.struct("i", "at", "words", "ranks")))
-    by_doc = ranked.groupBy("doc").agg(lines.alias("s"))
-    s = F.col("s")
-
-    def run(start: Column, n: Column) -> Column:
-        k = F.floor(F.log2(n + F.lit(0.5))).cast("int")
-        last = start + n - F.pow(F.lit(2), k).cast("int")
-        return F.struct(start.alias("start"), n.alias("length"), F.get(s[start]["ranks"], k).alias("head"), F.get(s[last]["ranks"], k).alias("tail"))
-
-    ahead = F.transform(s, lambda x, j: F.struct(j.alias("j"), _shortest(F.slice(s, j + 1, min_words), 1, min_words).alias("n")))
-    behind = F.transform(s, lambda x, j: F.struct(j.alias("j"), _shortest(
-        F.reverse(F.slice(s, F.greatest(j + 2 - min_words, F.lit(1)), F.least(j + 1, F.lit(min_words)))), -1, min_words).alias("n")))
-    runs = F.array_union(
-        F.transform(F.filter(ahead, lambda x: x["n"] > 0), lambda x: run(x["j"], x["n"])),
-        F.transform(F.filter(behind, lambda x: x["n"] > 0), lambda x: run(x["j"] - x["n"] + 1, x["n"])),
-    )
-    runs = by_doc.select("doc", "s", F.explode(runs).alias("run")).where("run.head is not null and run.tail is not null")
-    return runs.select("doc", s[F.col("run.start")]["i"].alias("i"), "run.length", "run.head", "run.tail",
-                       F.slice(s, F.col("run.start") + 1, F.col("run.length"))["at"].alias("at"))
-
-
-def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc, gone): positions of the lines that lie in a later copy of a counting run."""
-    lines = written(spark, _line_ids(docs), "line-ids")
-    runs = written(spark, counting_runs(suffix_ranks(spark, lines, min_words), min_words), "line-runs")
-    same = ["length", "head", "tail"]
-    first = runs.groupBy(*same).agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = (F.col("doc") > F.col("first.doc")) | (F.col("i") >= F.col("first.i") + F.col("length"))
-    return runs.join(first.drop("copies"), same).where(later).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("gone"))
+SPACE = r"[\x20\x09-\x0D]+"
+
+
+def _word_hashes(docs: DataFrame, *keep: str) -> DataFrame:
+    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), SPACE)
+    return docs.select("doc", *keep, F.transform(words, lambda word: F.xxhash64(word)).alias("h"))
+
+
+def _doubled(rows: DataFrame, depth: int, both: Callable[[Column, Column], Column]) -> DataFrame:
+    """``h`` with each value standing for itself and those after it, ``depth`` (a power of 2) in all."""
+    k = 1
+    while k < depth:
+        rows = rows.withColumn("h", F.transform("h", lambda x, j: both(x, F.get("h", j + k))))
+        k *= 2
+    return rows
+
+
+def _power_of_2(most: int) -> int:
+    return 1 << max(most, 1).bit_length() - 1
+
+
+def likely_windows(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc, spans): ranges of windows, by their first words, that name a hash named elsewhere too."""
+    short = _power_of_2(min_words // 3)
+    reach = _power_of_2(min_words - short + 1)
+    rows = _word_hashes(docs).where(F.size("h") >= min_words).withColumn("n", F.size("h") - min_words + 1)
+    rows = _doubled(_doubled(rows, short, F.xxhash64), reach, F.least)
+    # a hash still named ``reach`` windows later has occurred again
+    new = lambda j: ~F.get("h", j).eqNullSafe(F.get("h", j - 1)) | (F.get("h", j) == F.get("h", j - reach))
+    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), F.col("n") - 1), new))
+    spans = F.transform("starts", lambda j, k: F.struct(
+        F.get("h", j).alias("name"), F.struct(j.alias("a"), (F.coalesce(F.get("starts", k + 1), F.col("n")) - 1).alias("b")).alias("span")))
+    named = written(spark, rows.select("doc", F.inline(spans)), "window-names")
+    again = named.groupBy("name").count().where("count > 1").select("name")
+    return named.join(again, "name").groupBy("doc").agg(F.collect_set("span").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc, starts, ends): word ranges, in order, that lie in a later copy of a window."""
+    deep = _power_of_2(min_words)
+    rows = docs.join(likely_windows(spark, docs, min_words).hint("shuffle_hash"), "doc")
+    rows = _doubled(_word_hashes(rows, "spans"), deep, F.xxhash64)
+    places = F.flatten(F.transform("spans", lambda x: F.sequence(x["a"], x["b"])))
+    windows = F.transform(places, lambda i: F.struct(i.alias("i"), F.get("h", i).alias("head"), F.get("h", i + min_words - deep).alias("tail")))
+    windows = written(spark, rows.select("doc", F.inline(windows)), "windows")
+    same = ["head", "tail"]
+    first = windows.groupBy(*same).agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = (F.col("doc") > F.col("first.doc")) | (F.col("i") >= F.col("first.i") + min_words)
+    found = windows.join(first.drop("copies"), same).where(later).groupBy("doc").agg(F.sort_array(F.collect_set("i")).alias("at"))
+    starts = F.filter("at", lambda i, k: (k == 0) | (i > F.get("at", k - 1) + min_words))
+    ends = F.filter("at", lambda i, k: (k == F.size("at") - 1) | (F.get("at", k + 1) > i + min_words))
+    return found.select("doc", starts.alias("starts"), F.transform(ends, lambda i: i + min_words).alias("ends"))
+
+
+def _without(text: Column, starts: Column, ends: Column) -> Column:
+    """The text without these word ranges and the white space after them, or before one at its end."""
+    words = F.regexp_extract_all(text, F.lit(f"(?:^{SPACE})?{WORD}(?:{SPACE})?"), F.lit(0))
+    stops = F.concat(starts, F.array(F.size(words)))
+    left = F.zip_with(F.concat(F.array(F.lit(0)), ends), stops, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    rest = F.array_join(F.transform(left, lambda x: F.array_join(F.slice(words, x["a"] + 1, x["b"] - x["a"]), "")), "")
+    return F.when(F.element_at(ends, -1) == F.size(words), F.regexp_replace(rest, SPACE + r"\z", "")).otherwise(rest)
 
 
 def drop_repeated_runs(
     spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50, count_column: str | None = None
 ) -> DataFrame:
-    """The documents without the lines that repeat a passage from before; their other columns stay.
-
-    A passage is a run of whole lines with at least ``min_words`` words; lines without a
-    word are passed over and stay.  The copy in the document with the smallest id, or
-    else the one furthest up in it, stays whole unless a part of it is itself a copy.
-    Copies that overlap their original in one document stay.  Documents may end up
-    empty; none is dropped.  Null texts and those without repeats come back as they
-    are.  Rows that repeat both id and text count as one document and are cut alike.
-    ``count_column`` adds the number of deleted lines under that name.
+    """The documents without the passages that repeat one from before; their other columns stay.
+
+    A passage is a run of at least ``min_words`` words; white space between them may
+    differ.  The copy in the document with the smallest id, or else the one furthest up
+    in it, stays whole unless a part of it is itself a copy.  Copies that overlap their
+    original in one document stay.  Documents may end up empty; none is dropped.  Null
+    texts and those without repeats come back as they are.  Rows that repeat both id and
+    text count as one document and are cut alike.  ``count_column`` adds, under that
+    name, how many fewer lines with words the text has.
     """
     row = docs.select(F.struct("*").alias("row"))
     row = row.withColumn("text", F.col("row")[text_column])
     row = row.withColumn("doc", F.struct(F.col("row")[id_column].alias("id"), F.xxhash64("text").alias("hash")))
-    gone = repeated_lines(spark, row.where("text is not null").select("doc", "text"), min_words)
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda at: lines[at]), "\n"))
+    gone = repeated_passages(spark, row.where("text is not null").select("doc", "text"), min_words)
+    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("starts"), F.col("ends")))
     cut = row.join(gone.hint("shuffle_hash"), "doc", "left").withColumn("cut", text)
     columns = [F.col("cut").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
     if count_column:
-        columns.append(F.coalesce(F.size("gone"), F.lit(0)).alias(count_column))
+        lines = lambda c: F.regexp_count(c, F.lit(WORD + r"[^\n]*"))
+        columns.append(F.when(F.col("starts").isNull(), 0).otherwise(lines("text") - lines("cut")).alias(count_column))
     return cut.select(*columns)
 
 

@@ -79,6 +79,26 @@ def test_line_runs(spark):
     assert got == want and cut.count() == len(texts)
 
 
+def test_repeated_passages_match_brute_force(spark):
+    draw = random.Random(6)
+    shared = [[f"s{draw.randrange(30)}" for _ in range(n)] for n in (49, 50, 51, 70, 130)]
+    texts = []
+    for k in range(60):
+        parts = [[f"w{draw.randrange(9000)}" for _ in range(draw.randrange(40))] + draw.choice(shared)[draw.randrange(3) :] for _ in range(draw.randrange(4))]
+        texts.append((k, "".join(w + draw.choice("  \n") for w in sum(parts, [])) + "end"))
+    texts.append((60, " ".join(["a", "b", "c"] * 70)))
+    first, want = {}, {}
+    for k, text in texts:
+        words, gone = text.split(), set()
+        for i in range(len(words) - 49):
+            doc, at = first.setdefault(tuple(words[i : i + 50]), (k, i))
+            if doc < k or i >= at + 50:
+                gone |= set(range(i, i + 50))
+        want[k] = [w for i, w in enumerate(words) if i not in gone]
+    got = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(spark, table(spark, texts)).collect()}
+    assert {k: t.split() for k, t in got.items()} == want and sum(got[k] != t for k, t in texts) > 20
+
+
 def test_quality_counts(spark, odd_docs):
     junk = "\n".join(["buy this now or never"] * 40)
     draw = random.Random(3)
