@@ -190,6 +190,12 @@ def test_url_rules_and_learned_verdicts(spark):
     assert (got[urls[-2]].verdict, got[urls[-1]].verdict) == ("allow", "block") and len(got) == len(urls)
 
 
+def test_learned_verdicts_tell_digits_apart(spark):
+    urls = [f"http://example.org/en/{k}{n}" for k in (1, 2) for n in range(10, 50)] + ["http://example.net/en/177", "http://example.net/en/277"]
+    found = url_filter.judge_urls(spark, spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert [r.verdict for r in found.orderBy("page_id").collect()[-2:]] == ["block", "allow"]
+
+
 def test_licences(spark):
     texts = [(1, "CC-BY x All rights, reserved. cc by"), (2, None), (3, "General Public License"), (4, "é Licensed under the APACHE License, Version 2.0."),
              (5, "licensed under the new apache license"), (6, "Released under the MIT License"), (7, "acc by"), (8, "under the simplified bsd license")]
