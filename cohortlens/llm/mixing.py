@@ -60,9 +60,10 @@ def domain_posteriors(docs: DataFrame, model: DataFrame, n_domains: int) -> Data
 def fit_rates(spark: SparkSession, posteriors: DataFrame, weights: list[float], total: float | None = None, tolerance: float = 1e-6, most_steps: int = 400) -> DataFrame:
     """The posteriors with ``rate``, fitted until every reachable target is met to ``tolerance`` or steps stop helping.
 
-    ``total``: words in the mix; by default the least at which no domain has to shrink,
-    so that no document is lost.  A domain that no document belongs to can't be met and is
-    left out; weights needn't sum to 1.
+    ``total``: words in the mix.  By default no rate falls below 1, so that no document is
+    lost but those that mostly belong to domains of weight 0, and the total rises until no
+    domain has more than its share.  A domain that no document belongs to can't be met and
+    is left out; weights needn't sum to 1.
     """
     ps = [F.col(f"p{k}") for k in range(len(weights))]
 
@@ -73,22 +74,29 @@ def fit_rates(spark: SparkSession, posteriors: DataFrame, weights: list[float],
     rows = posteriors.withColumn("rate", F.lit(1.0))
     start = now = expected(rows)
     share = [w / sum(weights) for w in weights]
-    if total is None:
-        total = max((s / w for s, w in zip(start, share) if w > 0), default=0.0)
+    needed = lambda sums: max((s / w for s, w in zip(sums, share) if w > 0), default=0.0)
+    grows, least = total is None, F.lit(0.0)
+    if grows:
+        total = needed(now)
+        least = F.when(sum((p for p, w in zip(ps, share) if w == 0), F.lit(0.0)) <= 0.5, 1.0).otherwise(0.0)
     miss = lambda sums: max((abs(s - w * total) / max(total, 1) for s, w, a in zip(sums, share, start) if a > 0), default=0.0)
     steps, error = 0, miss(now)
     while error > tolerance and steps < most_steps:
+        last, close = rows, error
         for _ in range(STEPS_AT_ONCE):
             pull = [(s - w * total) / a if a > 0 else 0.0 for s, w, a in zip(now, share, start)]
             step = reduce(Column.__add__, (p * g for p, g in zip(ps, pull)))
-            rows = rows.withColumn("rate", F.greatest(F.col("rate") - step, F.lit(0.0)))
+            rows = rows.withColumn("rate", F.greatest(F.col("rate") - step, least))
             now, steps = expected(rows), steps + 1
-            if miss(now) <= tolerance:
+            far, close = close, miss(now)
+            if close <= tolerance or grows and close > 0.9 * far:
                 break
         rows = written(spark, rows, "mixing-rates")
         before, error = error, miss(now)
         if error > 0.999 * before:
-            break
+            return last if grows else rows
+        if grows and error > tolerance:
+            total = max(total, needed(now))
     return rows
 
 

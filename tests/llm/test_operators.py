@@ -161,6 +161,13 @@ def test_mixing_meets_targets(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == 402
 
 
+def test_mixing_loses_no_document_of_the_largest_domain(spark):
+    rows = [(k, 10, 1.0, 0.0) for k in range(100)] + [(k, 10, 0.1, 0.9) for k in range(100, 105)]
+    rates = mixing.fit_rates(spark, spark.createDataFrame(rows, "doc long, words long, p0 double, p1 double"), [0.5, 0.5]).toPandas()
+    first, second = ((rates["words"] * rates["rate"] * rates[p]).sum() for p in ("p0", "p1"))
+    assert rates["rate"].min() >= 1 and abs(first / second - 1) < 1e-3
+
+
 def test_exact_duplicates_compare_bytes(spark, tmp_path):
     texts = [(1, "ab"), (2, "cd"), (3, "ab"), (3, "ab"), (4, None), (5, ""), (6, "xyz"), (7, "Ab")]
     table(spark, texts).write.parquet(str(tmp_path / "docs"))
