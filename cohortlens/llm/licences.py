@@ -1,8 +1,9 @@
 """Find licence notices in texts by phrases and by templates.
 
 A template is wording with marked regions: ``[...]`` may be left out, and ``{n}`` stands
-for up to n words of any kind.  It is compiled to an automaton over words, which accepts a
-passage only if all of its other words are there, in order and next to each other.
+for up to n words of any kind; ``|`` parts alternative wordings.  Each is
+compiled to an automaton over words, which accepts a passage only if all of its other
+words are there, in order and next to each other.
 """
 
 from __future__ import annotations
@@ -31,6 +32,46 @@ TEMPLATES = {
     "mpl-2.0": "subject to the terms of the mozilla public license [v 2 0]",
 }
 
+#: Passages of the licences' own texts and their longer notices; ``|`` parts the wordings of one label.
+TEXTS = {
+    "agpl": "under the terms of the gnu affero general public license [version {1}] as published by | gnu affero general public license version 3 19 november 2007",
+    "apache-2.0": "apache license version 2 0 january 2004 [{5}] terms and conditions for use reproduction and distribution",
+    "boost": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+           "[{1}] redistributions of source code must retain the above copyright notice [{4}] this list of conditions and the following disclaimer "
+           "[{1}] redistributions in binary form must reproduce the above copyright notice [{4}] this list of conditions and the following disclaimer in the documentation",
+    "gpl-notice": "under the terms of [version {1} of] the gnu general public license [version {1}] as published by the free software foundation "
+                  "| gnu general public license version {1} [{1}] june {1} copyright",
+    "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+           "provided that the above copyright notice and this permission notice appear in all copies",
+    "lgpl": "under the terms of the gnu lesser general public license [version {1}] as published by | under the terms of the gnu library general public license [version {1}] as published by "
+            "| gnu lesser general public license version {2} [{1}] {1} {1} copyright",
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+           "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+           "and to permit persons to whom the software is furnished to do so subject to the following conditions "
+           "the above copyright notice and this permission notice [{4}] shall be included in all copies or substantial portions of the software",
+    "mpl-2.0": "mozilla public license version 2 0 1 definitions",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+}
+
+#: Creative Commons licences by their full names.
+COMMONS = {
+    "cc-by": "attribution", "cc-by-sa": "attribution share alike", "cc-by-nd": "attribution no derivatives", "cc-by-nc": "attribution non commercial",
+    "cc-by-nc-sa": "attribution non commercial share alike", "cc-by-nc-nd": "attribution non commercial no derivatives",
+}
+
+
+def _commons(name: str) -> str:
+    """Wordings of a licence's name, with parts such as "non commercial" written as one word or two."""
+    joined = name.replace("non c", "nonc").replace("share a", "sharea").replace("no d", "nod")
+    names = {name, joined, joined.replace("noderivatives", "noderivs")}
+    version = "[1 0] [2 0] [2 5] [3 0] [4 0] [international] [unported] [generic] [united states] [public] license"
+    return " | ".join(f"creative commons {x} {version}" for x in sorted(names))
+
+
+for _label, _wording in [*TEXTS.items(), *((x, _commons(name)) for x, name in COMMONS.items())]:
+    TEMPLATES[_label] = " | ".join(filter(None, [TEMPLATES.get(_label), _wording]))
+
 IN_WORD = np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 256)])
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -99,7 +140,7 @@ def scan_licences(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = [(_phrase(p), p.split()[0].encode(), label) for p, label in phrases.items()]
-        automata = [(Automaton(t), label) for label, t in templates.items()]
+        automata = [(Automaton(t), label) for label, wordings in templates.items() for t in wordings.split("|")]
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
                 data, starts = utf8_bytes(texts)

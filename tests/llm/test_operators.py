@@ -213,6 +213,23 @@ def test_licences(spark):
         8: (5, 0, None, None, "", "bsd", 1.0)}
 
 
+def test_licence_texts_and_full_names(spark):
+    mit = """Copyright (c) 2020 A. Holder
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal
+        in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution."""
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    gpl = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    texts = [mit, bsd, commons.format("NonCommercial"), commons.format("NonCommercial-ShareAlike"), gpl, mit.replace("free of charge", "for a fee")]
+    got = licences.scan_licences(table(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in got] == [("mit", 1), ("bsd", 1), ("cc-by-nc", 1), ("cc-by-nc-sa", 1), ("gpl,gpl-notice", 1), ("", 0)]
+
+
 def test_personal_data_patterns_match_plain_regexes():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
