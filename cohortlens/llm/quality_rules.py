@@ -35,7 +35,7 @@ class Bands:
 
     ``whole``: (from this many bytes, lowest, highest) for whole documents, in
     ascending order.  ``chunk``: the same limits for each chunk of ``chunk_bytes``;
-    a document fails when more than ``odd_share`` of its full chunks do.
+    a document fails when more than ``odd_share`` of its chunks do.
 
     The limits come from English, French, German and Spanish documents labelled good:
     their lowest and highest ratio at each length, widened by one standard deviation.
@@ -70,15 +70,16 @@ class Bands:
 
 
 def _compression(texts: pa.Array, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ratio (1 when empty) and the share of its full chunks outside their band."""
+    """Each text's ratio (1 when empty) and the share of its chunks, the last one flush with its end, outside their band."""
     data, starts = utf8_bytes(texts)
     view, packed, step = memoryview(np.ascontiguousarray(data)), zstandard.ZstdCompressor(level=3), bands.chunk_bytes
     ratio, odd = np.ones(len(texts)), np.zeros(len(texts))
     for i, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
         if b > a:
             ratio[i] = len(packed.compress(view[a:b])) / (b - a)
-        if b - a >= 2 * step:
-            shares = [len(packed.compress(view[k : k + step])) / step for k in range(a, b - step + 1, step)]
+        if b - a >= step:
+            chunks = sorted({*range(a, b - step + 1, step), b - step})
+            shares = [len(packed.compress(view[k : k + step])) / step for k in chunks]
             odd[i] = np.mean([not bands.chunk[0] <= x <= bands.chunk[1] for x in shares])
     return ratio, odd
 

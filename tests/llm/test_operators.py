@@ -122,6 +122,13 @@ def test_repeats_end_with_the_text():
     assert quality_rules.measure(pa.array(texts), quality_rules.Bands())["n_repeat_words"].tolist() == [0, 0]
 
 
+def test_last_chunk_is_judged():
+    draw = random.Random(7)
+    junk = base64.b64encode(draw.randbytes(9000)).decode()  # random data, made up for the test
+    texts = ["a" * 4096 + junk[:3000], junk[:4096], junk[:4095]]
+    assert quality_rules.measure(pa.array(texts), quality_rules.Bands(chunk=(0.0, 0.5)))["odd_chunks"].tolist() == [0.5, 1, 0]
+
+
 def test_compression_limits_tell_prose_from_junk(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
