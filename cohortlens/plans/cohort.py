@@ -25,7 +25,7 @@ ZSCORE_NAMES = {
 }
 ZSCORE_COLUMNS = list(ZSCORE_NAMES.values())
 
-_PERSISTED: dict[tuple[int, str, str], DataFrame] = {}
+_PERSISTED: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def cohort_from_analysis(analysis: DataFrame) -> DataFrame:
@@ -33,14 +33,14 @@ def cohort_from_analysis(analysis: DataFrame) -> DataFrame:
     return baseline_rows(analysis, "mrn", "baseline_sample").select(*ANALYSIS_COLUMNS)
 
 
-def _persisted(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
+def persisted(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
     """Materialise a table once per session and data folder.
 
     The table is written under the shared work folder and read back, which
     cuts its lineage (later plans stay small, and a lost executor re-reads
     the files instead of recomputing the whole cleaning chain), then cached.
     """
-    key = (id(spark), data_dir, kind)
+    key = (spark.sparkContext.applicationId, data_dir, kind)
     if key not in _PERSISTED:
         path = fresh_path(spark, kind)
         build().write.mode("overwrite").parquet(path)
@@ -51,14 +51,16 @@ def _persisted(spark: SparkSession, data_dir: str, kind: str, build) -> DataFram
 def use_saved_cohort(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Make a saved cohort snapshot the cohort that every analysis of ``data_dir`` reads."""
     saved = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED[(id(spark), data_dir, "cohort")] = saved
-    _PERSISTED.pop((id(spark), data_dir, "scored"), None)
+    app = spark.sparkContext.applicationId
+    _PERSISTED[(app, data_dir, "cohort")] = saved
+    for derived in ("scored", "kinds"):
+        _PERSISTED.pop((app, data_dir, derived), None)
     return saved
 
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table of one data folder with each call's gene and clone size, written once and read back."""
-    return _persisted(
+    return persisted(
         spark, data_dir, "analysis", lambda: analysis_rows(StudyTables(spark, data_dir), more=["top_gene", "max_vaf"])
     )
 
@@ -70,7 +72,7 @@ def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows kept), so it runs on the written analysis table rather than on the
     cleaning plan, which would otherwise be recomputed for each read.
     """
-    return _persisted(spark, data_dir, "cohort", lambda: cohort_from_analysis(analysis_table(spark, data_dir)))
+    return persisted(spark, data_dir, "cohort", lambda: cohort_from_analysis(analysis_table(spark, data_dir)))
 
 
 def with_zscores(cohort: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def with_zscores(cohort: DataFrame) -> DataFrame:
 
 def scored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persisted cohort with z-scores and the collapsed treatment summary."""
-    return _persisted(
+    return persisted(
         spark, data_dir, "scored", lambda: with_tx_group(with_zscores(cohort_rows(spark, data_dir)))
     )
 

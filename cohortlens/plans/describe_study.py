@@ -11,7 +11,7 @@ from cohortlens.functions.recode import LEVELS, SITE_GROUPS
 from cohortlens.operators import compare as C
 from cohortlens.operators import describe as D
 from cohortlens.plans.cleaning import CLOCK_COLUMNS, LAG_COLUMNS
-from cohortlens.plans.cohort import ZSCORE_COLUMNS, cohort_rows, scored_cohort
+from cohortlens.plans.cohort import ZSCORE_COLUMNS, cohort_rows, persisted, scored_cohort
 
 # Variables of the study's descriptive tables, in table order.
 TABLE_VARIABLES = [
@@ -27,16 +27,20 @@ def _kind_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("specimen_id", "mrn")]
 
 
+def _stored_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds and distinct counts of every analysis variable, computed once per cohort."""
+    scored = scored_cohort(spark, data_dir)
+    return persisted(spark, data_dir, "kinds", lambda: D.variable_kinds(scored, _kind_columns(scored)))
+
+
 def cohort_kinds(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Kinds of every analysis variable of the scored cohort (a dict of a few dozen entries)."""
-    scored = scored_cohort(spark, data_dir)
-    return D.kinds_map(scored, _kind_columns(scored))
+    return {r["variable"]: r["kind"] for r in _stored_kinds(spark, data_dir).collect()}
 
 
 def variable_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous, categorical or dichotomous kind of each analysis variable."""
-    scored = scored_cohort(spark, data_dir).drop("tx_group")
-    return D.variable_kinds(scored, _kind_columns(scored))
+    return _stored_kinds(spark, data_dir).where("variable != 'tx_group'")
 
 
 def continuous_summary(spark: SparkSession, data_dir: str) -> DataFrame:

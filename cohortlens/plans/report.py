@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.recode import LEVELS
 from cohortlens.operators.describe import merge_side_by_side
 from cohortlens.plans import cleaning, describe_study, models, survival_study
-from cohortlens.plans.cohort import cohort_from_analysis, use_saved_cohort
+from cohortlens.plans.cohort import cohort_from_analysis, hiv_ch_crosstab, use_saved_cohort
 from cohortlens.session import fresh_path
 from cohortlens.sources.files import write_snapshot
 
+JOBS_AT_ONCE = 8
+
 SURVIVAL_TABLES = {
     "kaplan_meier_curves": survival_study.kaplan_meier_curves,
     "survival_at_horizons": survival_study.survival_at_horizons,
@@ -33,7 +39,7 @@ DESCRIPTIVE_TABLES = {
     "site_by_hiv_within_ch": describe_study.site_by_hiv_within_ch,
     "ch_by_primary_site": describe_study.ch_by_primary_site,
     "site_stratified_tables": describe_study.site_stratified_tables,
-    "hiv_ch_crosstab": None,
+    "hiv_ch_crosstab": hiv_ch_crosstab,
     "clock_boxplot_stats": describe_study.clock_boxplot_stats,
     "clock_rank_tests": describe_study.clock_rank_tests,
 }
@@ -60,17 +66,21 @@ def save_cohort(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     return use_saved_cohort(spark, data_dir, path)
 
 
+def at_once(spark: SparkSession, jobs: dict[str, Callable[[], None]]) -> None:
+    """Run independent jobs side by side: each alone is a chain of small stages that leaves most of a cluster idle."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs.values()]
+        for one in started:
+            one.result()
+
+
 def write_results(spark: SparkSession, data_dir: str, jobs: dict, out_dir: str) -> DataFrame:
     """Run each job over the registered cohort, write it as a table, and index the outputs."""
-    from cohortlens.plans.cohort import hiv_ch_crosstab
-
-    index = []
-    for name, job in jobs.items():
-        job = job or hiv_ch_crosstab
-        path = os.path.join(out_dir, name)
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
-        index.append((name, path, spark.read.parquet(path).count()))
-    return spark.createDataFrame(index, "result string, path string, n_rows long")
+    describe_study.cohort_kinds(spark, data_dir)  # read by most jobs, so computed before they start
+    paths = {name: os.path.join(out_dir, name) for name in jobs}
+    at_once(spark, {name: lambda name=name, job=job: job(spark, data_dir).write.parquet(paths[name]) for name, job in jobs.items()})
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("result"), F.lit(path).alias("path"), F.count("*").alias("n_rows")) for name, path in paths.items()]
+    return reduce(DataFrame.union, counts)
 
 
 def survival_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,14 +119,17 @@ def merged_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     whole = models.univariable_cox(spark, data_dir).withColumnRenamed("covariate_set", "report_table")
     by_hiv = models.subgroup_cox(spark, data_dir).withColumn("report_table", F.concat(F.lit("hiv_"), "hiv_status")).drop("hiv_status")
     merged = beside_adjusted(whole.unionByName(by_hiv))
-    merged.write.partitionBy("report_table").parquet(os.path.join(out_dir, "hazard_ratios"))
-    for name, job, stratum in (
-        ("site_by_hiv_within_ch", describe_study.site_by_hiv_within_ch, "stratum"),
-        ("ch_by_hiv_within_site", describe_study.site_stratified_tables, "site"),
-    ):
+
+    def site_table(name: str, job: Callable[[SparkSession, str], DataFrame], stratum: str) -> None:
         rows = os.path.join(out_dir, name, "rows")
         job(spark, data_dir).write.parquet(rows)
         strata_side_by_side(spark.read.parquet(rows), stratum).write.parquet(os.path.join(out_dir, name, "side_by_side"))
+
+    at_once(spark, {
+        "hazard_ratios": lambda: merged.write.partitionBy("report_table").parquet(os.path.join(out_dir, "hazard_ratios")),
+        "site_by_hiv": lambda: site_table("site_by_hiv_within_ch", describe_study.site_by_hiv_within_ch, "stratum"),
+        "ch_by_hiv": lambda: site_table("ch_by_hiv_within_site", describe_study.site_stratified_tables, "site"),
+    })
     return spark.read.parquet(os.path.join(out_dir, "hazard_ratios")).select(merged.columns)
 
 
