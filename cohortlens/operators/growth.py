@@ -96,7 +96,7 @@ def fit_growth(size: np.ndarray, subjects: np.ndarray, within: np.ndarray, betwe
     errors = np.sqrt(residual * np.einsum("ij,jk,ik->i", basis, inverse, basis))
     return GrowthFit(
         np.where(open_ends, np.nan, basis @ beta), np.where(open_ends, np.nan, errors), n, int(subjects.sum()),
-        ratio * residual if told_apart else None, residual if told_apart else None)
+        float(ratio * residual) if told_apart else None, float(residual) if told_apart else None)
 
 
 def growth_models(df: DataFrame, key: str, subject: str, terms: Sequence[str], outcome: str) -> dict[str, GrowthFit]:
