@@ -13,9 +13,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import fresh_path
+
 
 def units_frame(
     spark: SparkSession, units: Mapping[str, tuple[str, np.ndarray]], n_coef: int
@@ -26,6 +29,31 @@ def units_frame(
     return spark.createDataFrame(rows, schema)
 
 
+def counted_patterns(stacked: DataFrame) -> DataFrame:
+    """Distinct rows with ``rows``, how many subjects share each.
+
+    Models of categories and whole years have few patterns, however many subjects there are, so
+    every further pass over the data is short.
+    """
+    return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("rows"))
+
+
+def for_many_passes(stacked: DataFrame, *keys: str) -> DataFrame:
+    """Counted patterns, stored and cached for a fit, with equal ``keys`` lying together.
+
+    They belong to a session of their own without adaptive execution: it plans the many sums
+    of a pass anew after every stage, which takes longer than the pass itself.
+    """
+    spark = stacked.sparkSession
+    path = fresh_path(spark, "patterns")
+    counted_patterns(stacked).write.parquet(path)
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session.read.parquet(path).repartition(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def pair_index(n: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(n) for j in range(i, n)]
 

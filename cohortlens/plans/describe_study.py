@@ -21,6 +21,8 @@ TABLE_VARIABLES = [
     "new_primary_site", "site", "smoking",
 ]
 OVERALL = "overall"
+# Clinical stages have an order for the models, but tables list only those that occur.
+TABLE_LEVELS = {c: levels for c, levels in LEVELS.items() if c != "clinical_stage"}
 
 
 def _kind_columns(df: DataFrame) -> list[str]:
@@ -62,7 +64,7 @@ def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_cohort(spark, data_dir)
     kinds = cohort_kinds(spark, data_dir)
     cats, dich = _categorical_columns(kinds, [c for c in _kind_columns(scored) if c not in ZSCORE_COLUMNS])
-    return D.level_counts(scored, [], cats, LEVELS, positive_only=dich)
+    return D.level_counts(scored, [], cats, TABLE_LEVELS, positive_only=dich)
 
 
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def kruskal_wallis_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.select(
         "variable", "n", "n_groups",
         F.when(ok, F.col("statistic")).alias("statistic"),
-        F.when(ok, F.col("df")).alias("df"),
+        "df",
         F.when(ok, F.col("kruskal_p")).alias("p_value"),
     )
 
@@ -212,7 +214,7 @@ def grouped_table(
     dich = [v for v in cats if kinds.get(v) == D.DICHOTOMOUS]
     parts = []
     if cats:
-        lc = D.level_counts(tagged, keys, cats, LEVELS, positive_only=dich)
+        lc = D.level_counts(tagged, keys, cats, TABLE_LEVELS, positive_only=dich)
         parts.append(lc.select(*strata, "variable", "level", "grp", "n", "pct",
                                *[F.lit(None).cast("double").alias(c) for c in ("q1", "median", "q3")]))
     if conts:

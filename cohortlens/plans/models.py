@@ -19,6 +19,7 @@ from cohortlens.functions.distributions import Z95, chi2_upper
 from cohortlens.functions.recode import LEVELS
 from cohortlens.operators import cox as COX
 from cohortlens.operators import logistic as LOGIT
+from cohortlens.operators.batched import counted_patterns, pair_index, unpack_symmetric
 from cohortlens.operators.design import Formula, Term, build_formula, complete_rows, design_long, stacked_design
 from cohortlens.operators.survival import km_curve
 from cohortlens.plans.cohort import scored_cohort
@@ -307,7 +308,7 @@ def _cox_family(df: DataFrame, specs: Sequence[CoxSpec]) -> DataFrame:
     hr = _hazard_frame(spark, formulas, fits)
     filters = {s.name: s.where for s in specs if s.where is not None}
     counts = level_count_frame(df, formulas, filters)
-    return hr.join(counts, ["formula", "variable", "level"], "left") if False else hr.join(
+    return hr.join(
         counts.withColumnsRenamed({"formula": "f2", "variable": "v2", "level": "l2"}),
         (hr["formula"] == F.col("f2")) & (hr["variable"] == F.col("v2")) & hr["level"].eqNullSafe(F.col("l2")),
         "left",
@@ -393,7 +394,7 @@ def ch_hiv_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Univariable and mutually adjusted Cox models of survival on CH and HIV status."""
     df = scored_cohort(spark, data_dir)
     out = _uni_and_adjusted(df, {"ch_hiv": (None, ["ch_status", "hiv_status"])}, counts_on_adjusted=True)
-    return out.where(F.col("model") == "adjusted").unionByName(out.where(F.col("model") == "univariable")).select(
+    return out.select(
         "model", "variable", "level",
         F.col("n"), F.col("n_event"), "hazard_ratio", "conf_low", "conf_high", "p_value",
     )
@@ -418,7 +419,7 @@ def ph_assumption_test(spark: SparkSession, data_dir: str, terms: Sequence[Term]
     beta = np.nan_to_num(fit.beta.copy())
     if len(beta) < width:
         beta = np.concatenate([beta, np.zeros(width - len(beta))])
-    terms_t = COX.per_time_terms(stacked, width, {name: (name, beta)})
+    terms_t = COX.per_time_terms(counted_patterns(stacked), width, {name: (name, beta)})
     curve = km_curve(stacked, ["model"], "time", "event")
     from pyspark.sql import Window
 
@@ -431,8 +432,6 @@ def ph_assumption_test(spark: SparkSession, data_dir: str, terms: Sequence[Term]
     gbar = joined.agg((F.sum(F.col("g") * F.col("d")) / F.sum("d")).alias("gbar"))
     joined = joined.crossJoin(F.broadcast(gbar)).withColumn("gc", F.col("g") - F.col("gbar"))
     k = width
-    from cohortlens.operators.batched import pair_index, unpack_symmetric
-
     pairs = pair_index(k)
     aggs = [F.sum(F.col("gc") * F.col(f"u_{i}")).alias(f"U{i}") for i in range(k)]
     aggs += [F.sum(F.col("gc") ** 2 * F.col(f"i_{i}_{j}")).alias(f"A{i}_{j}") for i, j in pairs]
