@@ -26,6 +26,15 @@ def key_condition(
     return reduce(lambda x, y: x & y, conds)
 
 
+def spread_missing(key: str, by: str, parts: int = 1000) -> Column:
+    """A text key for the left side of a left join, in which missing values differ from row to row.
+
+    A missing key matches nothing, but as one value all its rows would land in one task.  The
+    zero character at the start keeps the replacements apart from every real key.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\0"), F.pmod(F.xxhash64(by), F.lit(parts)).cast("string")))
+
+
 def exclude_ids(df: DataFrame, id_col: str, ids: DataFrame, ids_col: str) -> DataFrame:
     """Drop rows whose id is listed; rows without an id are kept.
 
@@ -149,17 +158,18 @@ def apply_list_patches(
     list_col: str,
     id_col: str,
     patches: Mapping[str, Sequence[tuple[str, object]]],
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Overwrite columns for ids on correction lists; the first listed patch wins.
 
     ``patches`` maps a target column to an ordered list of (list name, new
     value).  Membership compares the key with listed ids as exact text; a
     NULL key is on no list.  All lists are reduced to one flag table and
-    joined once.
+    joined once.  ``spread_by`` names a column by which rows without a key are spread over tasks.
     """
     names = sorted({n for plist in patches.values() for n, _ in plist})
     flags = list_flags(lists, list_col, id_col, names, "__patch_key")
-    out = df.join(flags, df[key] == flags["__patch_key"], "left")
+    out = df.join(flags, (spread_missing(key, spread_by) if spread_by else df[key]) == flags["__patch_key"], "left")
     for target, plist in patches.items():
         expr = None
         for name, value in plist:

@@ -166,6 +166,7 @@ def corrected_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFr
             "treatment_status": [(STATUS_BEFORE_LIST, "before"), (STATUS_AFTER_LIST, "after start")],
             "treatment_date": [(DATE_FIX_LIST, TREATMENT_DATE_FIX)],
         },
+        spread_by="specimen_id",
     )
     rows = rows.withColumn(
         "treatment_status", R.declare_levels("treatment_status", R.LEVELS["treatment_status"])
@@ -304,7 +305,7 @@ def enriched_rows(t: StudyTables, keep_mrns: DataFrame | None = None) -> DataFra
         F.col("mrn").alias("__smoke_mrn"), F.col("patient_id").alias("registry_patient_id"),
         F.col("smoking_registry").alias("smoking"), "smoking_registry", "smoking_ehr", "smoking_questionnaire",
     )
-    rows = rows.join(smoke, rows["mrn"] == smoke["__smoke_mrn"], "left").drop("__smoke_mrn")
+    rows = rows.join(smoke, link.spread_missing("mrn", "specimen_id") == smoke["__smoke_mrn"], "left").drop("__smoke_mrn")
     return rows.withColumn("sex", R.declare_levels("sex", R.LEVELS["sex"]))
 
 

@@ -87,3 +87,12 @@ def test_curve_ignores_partitioning(spark, rows, parts):
     for g in ("a", "b"):
         s = [r["surv"] for r in a if r["g"] == g]
         assert all(x >= y - 1e-15 for x, y in zip(s, s[1:]))
+
+
+def test_rows_without_a_key_spread_over_tasks(spark):
+    left = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, null, cast(id % 5000 as string)) as key")
+    right = spark.range(5000).selectExpr("cast(id as string) as other", "id as found")
+    joined = left.hint("merge").join(right, L.spread_missing("key", "id") == right["other"], "left")
+    assert joined.selectExpr("count(*)", "count(found)").first()[:] == (20_000, left.where("key is not null").count())
+    sizes = sorted(r["count"] for r in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect())
+    assert sizes[-1] <= 3 * sizes[len(sizes) // 2]
