@@ -131,3 +131,37 @@ def test_ratio_of_diverged_coefficient_is_infinite():
     assert models._ratio(-1e6) == 0.0
     assert models._ratio(None) is None
     assert models._ratio(0.0) == 1.0
+
+
+def profile_deviance(x, y, j, value):
+    """Smallest deviance with coefficient ``j`` held at a value, by damped Newton steps."""
+    free = [i for i in range(x.shape[1]) if i != j]
+    beta = np.zeros(x.shape[1])
+    beta[j] = value
+    deviance = lambda b: 2 * np.sum(np.logaddexp(0, x @ b) - y * (x @ b))
+    for _ in range(200):
+        mu = 1 / (1 + np.exp(-x @ beta))
+        move = np.zeros_like(beta)
+        move[free] = np.linalg.lstsq((x[:, free].T * (mu * (1 - mu))) @ x[:, free], x[:, free].T @ (y - mu), rcond=None)[0]
+        while deviance(beta + move) > deviance(beta) + 1e-12 and np.abs(move).max() > 1e-14:
+            move /= 2
+        beta = beta + move
+    return deviance(beta)
+
+
+@pytest.mark.parametrize("missed", [False, True])
+def test_profile_limits_exist_where_the_deviance_reaches_them(spark, monkeypatch, missed):
+    """No treated subject has an event, so that effect has an upper limit only; ``missed`` leaves all to bracketing."""
+    if missed:
+        monkeypatch.setattr(logistic, "PROFILE_MAX_ITER", 0)
+    draw = np.random.default_rng(9)
+    treated, age = np.repeat([0, 1], [60, 12]), draw.normal(size=72)
+    y = (draw.random(72) < 1 / (1 + np.exp(-age))) & (treated == 0)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for a, b, c in zip(treated, age, y)], "treated double, age double, y double")
+    formula = build_formula(df, "m", ["treated", "age"], {})
+    stacked, width = stacked_design(df, [formula], [("y", F.col("y"))], required=["y"])
+    fit = logistic.fit_logistic(stacked, [formula], width)["m"]
+    x = np.stack([np.ones(72), treated, age], axis=1)
+    assert fit.profile[1][0] is None
+    for j, limit in ((0, fit.profile[0][0]), (0, fit.profile[0][1]), (1, fit.profile[1][1]), (2, fit.profile[2][0]), (2, fit.profile[2][1])):
+        assert profile_deviance(x, y, j, limit) - fit.deviance == pytest.approx(logistic.Z95**2, abs=1e-3)
