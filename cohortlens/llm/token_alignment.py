@@ -31,7 +31,9 @@ STRETCH = 2048
 #: Pairs with at least one in so many of all links are sent to every task; there can be no more of them than this.
 COMMON_PAIRS = 20_000
 #: A worker remembers words and their ids up to this size.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 24 << 20
+#: Bytes of text that are aligned at a time.
+SLICE_BYTES = 2 << 20
 #: White space at a text's ends or beside a space.  Without it, every space starts a new token in both tokenizers,
 #: so that words can be encoded apart; other texts are encoded whole.
 OUTER_SPACE = r"^W|W$| W|W ".replace("W", r"[\s\x0B\x1C-\x1F\x{85}\pZ]")
@@ -73,7 +75,9 @@ class ByteLevel:
         self.vocabulary = Vocabulary(tokens)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        spaced = [" " + t for t in texts]
+        parts = (spaced[k : k + 5000] for k in range(0, len(spaced), 5000))  # what an encoding holds besides its ids is large
+        return [x.ids for part in parts for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
 
 class Pieces:
@@ -90,7 +94,7 @@ class Pieces:
 
 
 class Remembered:
-    """Token ids of words, of which each distinct one is encoded once."""
+    """Token ids of words, of which each distinct one is encoded and compared with its tokens' bytes once."""
 
     def __init__(self, side: ByteLevel | Pieces):
         self.side = side
@@ -98,24 +102,32 @@ class Remembered:
 
     def forget(self) -> None:
         self.known = pa.array([], pa.large_string())
-        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def __call__(self, distinct: pa.Array, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``distinct[index]``, one after the other, and how many each has."""
+        self.ids, self.starts, self.exact = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, bool)
+
+    def _learn(self, new: pa.Array) -> None:
+        words = new.to_pylist()
+        encoded = self.side.encode(words)
+        count = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32, count.sum())
+        data, ends = self.side.vocabulary.spell(ids)
+        data, at = data.tobytes(), np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(count)])].tolist()
+        exact = [data[a:b] == b" " + word.encode() for word, a, b in zip(words, at, at[1:])]
+        self.known = pa.concat_arrays([self.known, new])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(count)])
+        self.ids, self.exact = np.concatenate([self.ids, ids]), np.concatenate([self.exact, np.array(exact, bool)])
+
+    def __call__(self, distinct: pa.Array, index: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of ``distinct[index]``, one after the other, how many each has, and whether they spell it."""
         if self.known.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self.forget()
         place = pc.index_in(distinct, self.known)
         if place.null_count:
-            new = distinct.filter(pc.is_null(place))
-            ids = self.side.encode(new.to_pylist())
-            self.known = pa.concat_arrays([self.known, new])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+            self._learn(distinct.filter(pc.is_null(place)))
             place = pc.index_in(distinct, self.known)
         place = place.to_numpy()[index]
         first, n = self.starts[place], self.starts[place + 1] - self.starts[place]
         before = np.cumsum(n) - n
-        return self.ids[np.arange(n.sum()) + np.repeat(first - before, n)], n
+        return self.ids[np.arange(n.sum()) + np.repeat(first - before, n)], n, self.exact[place]
 
 
 @lru_cache(maxsize=4)
@@ -177,20 +189,11 @@ def align_texts(texts: pa.Array, words: pa.Array, sides: tuple[Remembered, Remem
     """
     coded, at = words.flatten().dictionary_encode(), words.offsets.to_numpy().astype(np.int64)
     distinct, index, at = coded.dictionary.cast(pa.large_string()), coded.indices.to_numpy(), at - at[0]
-    nothing, space = (pa.scalar(x, texts.type) for x in ("", " "))
-    want, want_at = utf8_bytes(pc.binary_join_element_wise(nothing, texts, space))
-    good, encoded = np.diff(want_at) > 1, []
+    good, encoded = pc.binary_length(texts).to_numpy() > 0, []
     for side in sides:
-        ids, n = side(distinct, index)
-        count = per_row(n, at)
-        data, ends = side.side.vocabulary.spell(ids)
-        spelt_at = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(count)])]
-        if np.array_equal(spelt_at, want_at):
-            good &= per_row(data != want, want_at) == 0
-        else:
-            places = zip(spelt_at[:-1], spelt_at[1:], want_at[:-1], want_at[1:])
-            good &= np.array([np.array_equal(data[a:b], want[c:d]) for a, b, c, d in places], bool)
-        encoded.append((ids, count))
+        ids, n, exact = side(distinct, index)
+        encoded.append((ids, per_row(n, at)))
+        good &= per_row(~exact, at) == 0
     (ids_a, n_a), (ids_b, n_b) = ((ids[np.repeat(good, count)], np.where(good, count, 0)) for ids, count in encoded)
     ends_a, ends_b = (np.cumsum(side.side.vocabulary.size[ids]) for side, ids in zip(sides, (ids_a, ids_b)))
     last_a, last_b = common_ends(ends_a, ends_b)
@@ -218,7 +221,7 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes, id_column: str
         sides = _loaded(ByteLevel, shared.value[0]), _loaded(Pieces, shared.value[1])
         width = len(sides[1].side.vocabulary.size)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", SLICE_BYTES):
                 texts = texts.cast(pa.large_string())
                 glued = pc.match_substring_regex(texts, OUTER_SPACE)
                 for mask, whole in ((pc.invert(glued), False), (glued, True)):
