@@ -1,20 +1,22 @@
 """Delete passages that occurred before, wherever in a line they start or end.
 
 A passage counts when it holds ``min_words`` words, so all that repeats is covered by
-windows of just that many words that occur again.  Hashes of longer and longer runs of
-words come from prefix doubling: the hash at one depth and the one as many words further
-on give the hash at twice that depth.
-
-To compare all windows would cost a row per word.  Each window therefore names the
-smallest hash among the shorter runs inside it.  Equal windows name the same one, and
-neighbours mostly share theirs, so few rows tell which windows can repeat at all.  Only
-those are compared.
+windows of just that many words that occur again.  To compare all windows would cost a
+row per word.  Texts are therefore cut into spans, at places that their words alone
+decide:
+
+1. **Anchors.**  Each window names the pair of words with the smallest hash among those
+   early in it; doubling the reach finds it for all windows at once.  Neighbours mostly
+   share their anchor, and those that do form a span.  Equal windows have equal anchors,
+   so only spans whose anchors are followed by the same words can share a window.
+2. **Whole spans.**  Of spans that read alike from end to end, all but the first are
+   copies.  Most of a repeated passage is settled here, a row per span.
+3. **Edges.**  Spans that start like others but differ further on lie where a copy begins,
+   ends or was changed.  Of each kind the first is compared window by window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,55 +27,79 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _word_hashes(docs: DataFrame, *keep: str) -> DataFrame:
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), SPACE)
-    return docs.select("doc", *keep, F.transform(words, lambda word: F.xxhash64(word)).alias("h"))
-
-
-def _doubled(rows: DataFrame, depth: int, both: Callable[[Column, Column], Column]) -> DataFrame:
-    """``h`` with each value standing for itself and those after it, ``depth`` (a power of 2) in all."""
-    k = 1
-    while k < depth:
-        rows = rows.withColumn("h", F.transform("h", lambda x, j: both(x, F.get("h", j + k))))
-        k *= 2
-    return rows
+def _with_words(docs: DataFrame, *keep: str) -> DataFrame:
+    return docs.select("doc", *keep, F.split(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), SPACE).alias("words"))
 
 
 def _power_of_2(most: int) -> int:
     return 1 << max(most, 1).bit_length() - 1
 
 
-def likely_windows(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc, spans): ranges of windows, by their first words, that name a hash named elsewhere too."""
+def _hash_of(first: Column, count: Column | int) -> Column:
+    """Hash of ``count`` words from ``first`` (from 0) on."""
+    return F.xxhash64(F.slice("words", first + 1, count))
+
+
+def anchored_spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc, name, whole, a, b): windows ``a`` to ``b``, by their first words, share an anchor.
+
+    ``name`` stands for the words from the anchor on that all these windows hold, and
+    ``whole`` for all words of the span.
+    """
     short = _power_of_2(min_words // 3)
     reach = _power_of_2(min_words - short + 1)
-    rows = _word_hashes(docs).where(F.size("h") >= min_words).withColumn("n", F.size("h") - min_words + 1)
-    rows = _doubled(_doubled(rows, short, F.xxhash64), reach, F.least)
-    # a hash still named ``reach`` windows later has occurred again
-    new = lambda j: ~F.get("h", j).eqNullSafe(F.get("h", j - 1)) | (F.get("h", j) == F.get("h", j - reach))
-    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), F.col("n") - 1), new))
-    spans = F.transform("starts", lambda j, k: F.struct(
-        F.get("h", j).alias("name"), F.struct(j.alias("a"), (F.coalesce(F.get("starts", k + 1), F.col("n")) - 1).alias("b")).alias("span")))
-    named = written(spark, rows.select("doc", F.inline(spans)), "window-names")
-    again = named.groupBy("name").count().where("count > 1").select("name")
-    return named.join(again, "name").groupBy("doc").agg(F.collect_set("span").alias("spans"))
+    rows = _with_words(docs).where(F.size("words") >= min_words)
+    # hash and place in one number: of equal hashes, the one further up is smaller
+    pair = lambda word, j: F.hash(word, F.get("words", j + 1)) if short > 1 else F.hash(word)
+    rows = rows.withColumn("h", F.transform("words", lambda word, j: F.shiftleft(pair(word, j).cast("long"), 32).bitwiseOR(j.cast("long"))))
+    k = 1
+    while k < reach:
+        step = min(4, reach // k)
+        rows = rows.withColumn("h", F.transform("h", lambda x, j: F.least(x, *(F.get("h", j + m * k) for m in range(1, step)))))
+        k *= step
+    last = F.size("words") - min_words
+    starts = F.filter(F.sequence(F.lit(0), last), lambda j: ~F.get("h", j).eqNullSafe(F.get("h", j - 1)))
+    rows = rows.withColumn("starts", starts)
+    ranges = F.transform("starts", lambda a, k: F.struct(
+        a.alias("a"), (F.coalesce(F.get("starts", k + 1), last + 1) - 1).alias("b"), F.get("h", a).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at")))
+    rows = rows.withColumn("ranges", ranges)
+    spans = F.transform("ranges", lambda x: F.struct(
+        _hash_of(x["at"], short).alias("name"), _hash_of(x["a"], x["b"] - x["a"] + min_words).alias("whole"), x["a"].alias("a"), x["b"].alias("b")))
+    return rows.select("doc", F.inline(spans))
+
+
+def _later(place: str, min_words: int) -> Column:
+    """Whether a copy lies behind its ``first``; copies that overlap it don't count."""
+    return (F.col("doc") > F.col("first.doc")) | ((F.col("doc") == F.col("first.doc")) & (F.col(place) >= F.col("first.at") + min_words))
+
+
+def _firsts(rows: DataFrame, keys: list[str], place: str) -> DataFrame:
+    """The first row of each group of several."""
+    return rows.groupBy(*keys).agg(F.min(F.struct("doc", F.col(place).alias("at"))).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
     """(doc, starts, ends): word ranges, in order, that lie in a later copy of a window."""
-    deep = _power_of_2(min_words)
-    rows = docs.join(likely_windows(spark, docs, min_words).hint("shuffle_hash"), "doc")
-    rows = _doubled(_word_hashes(rows, "spans"), deep, F.xxhash64)
-    places = F.flatten(F.transform("spans", lambda x: F.sequence(x["a"], x["b"])))
-    windows = F.transform(places, lambda i: F.struct(i.alias("i"), F.get("h", i).alias("head"), F.get("h", i + min_words - deep).alias("tail")))
+    spans = written(spark, anchored_spans(docs, min_words), "spans")
+    names = spans.groupBy("name").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").drop("n")
+    spans = written(spark, spans.join(names, "name"), "repeated-spans")
+    alike = ["name", "whole"]
+    judged = spans.join(_firsts(spans, alike, "a"), alike, "left").withColumn("copy", F.coalesce(_later("a", min_words), F.lit(False)))
+    judged = written(spark, judged.where("copy or mixed").select("doc", "name", "a", "b", "copy"), "judged-spans")
+
+    edges = judged.where("not copy").groupBy("doc").agg(F.collect_set(F.struct("name", "a", "b")).alias("edges"))
+    rows = _with_words(docs.join(edges.hint("shuffle_hash"), "doc"), "edges")
+    places = F.flatten(F.transform("edges", lambda x: F.transform(F.sequence(x["a"], x["b"]), lambda i: F.struct(x["name"].alias("name"), i.alias("i")))))
+    rows = rows.withColumn("places", places)
+    windows = F.transform("places", lambda x: F.struct(x["name"].alias("name"), _hash_of(x["i"], min_words).alias("whole"), x["i"].alias("i")))
     windows = written(spark, rows.select("doc", F.inline(windows)), "windows")
-    same = ["head", "tail"]
-    first = windows.groupBy(*same).agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = (F.col("doc") > F.col("first.doc")) | (F.col("i") >= F.col("first.i") + min_words)
-    found = windows.join(first.drop("copies"), same).where(later).groupBy("doc").agg(F.sort_array(F.collect_set("i")).alias("at"))
-    starts = F.filter("at", lambda i, k: (k == 0) | (i > F.get("at", k - 1) + min_words))
-    ends = F.filter("at", lambda i, k: (k == F.size("at") - 1) | (F.get("at", k + 1) > i + min_words))
-    return found.select("doc", starts.alias("starts"), F.transform(ends, lambda i: i + min_words).alias("ends"))
+    copies = windows.join(_firsts(windows, alike, "i"), alike).where(_later("i", min_words))
+
+    found = judged.where("copy").select("doc", "a", "b").union(copies.select("doc", "i", "i"))
+    found = found.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("a", "b"))).alias("at"))
+    starts = F.filter("at", lambda x, k: (k == 0) | (x["a"] > F.get("at", k - 1)["b"] + min_words))
+    ends = F.filter("at", lambda x, k: (k == F.size("at") - 1) | (F.get("at", k + 1)["a"] > x["b"] + min_words))
+    return found.select("doc", starts["a"].alias("starts"), F.transform(ends, lambda x: x["b"] + min_words).alias("ends"))
 
 
 def _without(text: Column, starts: Column, ends: Column) -> Column:
