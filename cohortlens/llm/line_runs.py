@@ -48,7 +48,7 @@ def anchored_spans(docs: DataFrame, min_words: int) -> DataFrame:
     """
     short = _power_of_2(min_words // 3)
     reach = _power_of_2(min_words - short + 1)
-    rows = _with_words(docs).where(F.size("words") >= min_words)
+    rows = _with_words(docs)
     # hash and place in one number: of equal hashes, the one further up is smaller
     pair = lambda word, j: F.hash(word, F.get("words", j + 1)) if short > 1 else F.hash(word)
     rows = rows.withColumn("h", F.transform("words", lambda word, j: F.shiftleft(pair(word, j).cast("long"), 32).bitwiseOR(j.cast("long"))))
@@ -59,7 +59,7 @@ def anchored_spans(docs: DataFrame, min_words: int) -> DataFrame:
         k *= step
     last = F.size("words") - min_words
     starts = F.filter(F.sequence(F.lit(0), last), lambda j: ~F.get("h", j).eqNullSafe(F.get("h", j - 1)))
-    rows = rows.withColumn("starts", starts)
+    rows = rows.withColumn("starts", F.when(last >= 0, starts))  # a filter would split the texts twice
     ranges = F.transform("starts", lambda a, k: F.struct(
         a.alias("a"), (F.coalesce(F.get("starts", k + 1), last + 1) - 1).alias("b"), F.get("h", a).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at")))
     rows = rows.withColumn("ranges", ranges)
@@ -82,9 +82,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int) -> D
     """(doc, starts, ends): word ranges, in order, that lie in a later copy of a window."""
     spans = written(spark, anchored_spans(docs, min_words), "spans")
     names = spans.groupBy("name").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").drop("n")
-    spans = written(spark, spans.join(names, "name"), "repeated-spans")
+    # stored first: a very common name is then joined by several tasks
+    spans = written(spark, spans.join(written(spark, names, "span-names"), "name"), "repeated-spans")
     alike = ["name", "whole"]
-    judged = spans.join(_firsts(spans, alike, "a"), alike, "left").withColumn("copy", F.coalesce(_later("a", min_words), F.lit(False)))
+    firsts = written(spark, _firsts(spans, alike, "a"), "first-spans")
+    judged = spans.join(firsts, alike, "left").withColumn("copy", F.coalesce(_later("a", min_words), F.lit(False)))
     judged = written(spark, judged.where("copy or mixed").select("doc", "name", "a", "b", "copy"), "judged-spans")
 
     edges = judged.where("not copy").groupBy("doc").agg(F.collect_set(F.struct("name", "a", "b")).alias("edges"))
@@ -93,7 +95,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int) -> D
     rows = rows.withColumn("places", places)
     windows = F.transform("places", lambda x: F.struct(x["name"].alias("name"), _hash_of(x["i"], min_words).alias("whole"), x["i"].alias("i")))
     windows = written(spark, rows.select("doc", F.inline(windows)), "windows")
-    copies = windows.join(_firsts(windows, alike, "i"), alike).where(_later("i", min_words))
+    copies = windows.join(written(spark, _firsts(windows, alike, "i"), "first-windows"), alike).where(_later("i", min_words))
 
     found = judged.where("copy").select("doc", "a", "b").union(copies.select("doc", "i", "i"))
     found = found.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("a", "b"))).alias("at"))
