@@ -54,14 +54,19 @@ def anchored_spans(docs: DataFrame, min_words: int) -> DataFrame:
     rows = rows.withColumn("h", F.transform("words", lambda word, j: F.shiftleft(pair(word, j).cast("long"), 32).bitwiseOR(j.cast("long"))))
     k = 1
     while k < reach:
-        step = min(4, reach // k)
-        rows = rows.withColumn("h", F.transform("h", lambda x, j: F.least(x, *(F.get("h", j + m * k) for m in range(1, step)))))
-        k *= step
+        rows = rows.withColumn("h", F.zip_with("h", F.slice("h", k + 1, F.size("h")), lambda x, y: F.least(x, y)))
+        k *= 2
     last = F.size("words") - min_words
-    starts = F.filter(F.sequence(F.lit(0), last), lambda j: ~F.get("h", j).eqNullSafe(F.get("h", j - 1)))
-    rows = rows.withColumn("starts", F.when(last >= 0, starts))  # a filter would split the texts twice
-    ranges = F.transform("starts", lambda a, k: F.struct(
-        a.alias("a"), (F.coalesce(F.get("starts", k + 1), last + 1) - 1).alias("b"), F.get("h", a).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at")))
+    rows = rows.withColumn("anchors", F.array_distinct(F.slice("h", 1, F.greatest(last + 1, F.lit(0)))))
+    place = lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+
+    def start(x: Column, k: Column) -> Column:
+        """An anchor's first window: it comes into reach as the smallest, or the one before is left behind."""
+        before = F.get("anchors", k - 1)
+        return F.when(x < before, place(x) - (reach - 1)).otherwise(F.coalesce(place(before) + 1, F.lit(0)))
+
+    rows = rows.withColumn("starts", F.transform("anchors", lambda x, k: F.struct(start(x, k).alias("a"), place(x).alias("at"))))
+    ranges = F.transform("starts", lambda x, k: F.struct(x["a"].alias("a"), (F.coalesce(F.get("starts", k + 1)["a"], last + 1) - 1).alias("b"), x["at"].alias("at")))
     rows = rows.withColumn("ranges", ranges)
     spans = F.transform("ranges", lambda x: F.struct(
         _hash_of(x["at"], short).alias("name"), _hash_of(x["a"], x["b"] - x["a"] + min_words).alias("whole"), x["a"].alias("a"), x["b"].alias("b")))
