@@ -96,3 +96,41 @@ def test_rows_without_a_key_spread_over_tasks(spark):
     assert joined.selectExpr("count(*)", "count(found)").first()[:] == (20_000, left.where("key is not null").count())
     sizes = sorted(r["count"] for r in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect())
     assert sizes[-1] <= 3 * sizes[len(sizes) // 2]
+
+
+ONE_ROUTE = {"B": [("batch", "r_batch"), ("study", "r_study")]}
+
+
+def rows_without_study(spark):
+    left = spark.range(200).select("id", F.lit("B").alias("batch"), F.when(F.col("id") < 5, F.lit("s")).alias("study"))
+    right = spark.range(40).select(
+        F.lit("B").alias("r_batch"), F.when(F.col("id") < 2, F.lit("s")).alias("r_study"), F.concat(F.lit("m"), F.col("id") % 30).alias("mrn")
+    )
+    return left, right
+
+
+def test_rows_without_a_link_key_are_spread(spark):
+    left, right = rows_without_study(spark)
+    linked = L.routed_link(left.hint("merge"), right, "batch", ONE_ROUTE, ["mrn"], spread_by="id")
+    assert linked.count() == 5 * 2 + 195 * 38
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        largest = linked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert largest < 195 * 38 / 2  # in one part they all shared a task
+
+
+def test_linked_rows_are_counted_without_pairing(spark):
+    left, right = rows_without_study(spark)
+    left = left.unionByName(spark.createDataFrame([(900, "B", "alone")], left.schema))
+    counted = L.rows_per_linked_key(left, right, "batch", ONE_ROUTE, "mrn")
+    linked = L.routed_link(left, right, "batch", ONE_ROUTE, ["mrn"]).groupBy("mrn").count()
+    assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in linked.collect()}
+
+
+def test_baseline_rule_with_known_group_sizes(spark):
+    rows = [("p1", 1, 2), ("p1", 2, 2), ("p2", 2, 1), (None, 2, 1), ("p3", None, 1)]
+    df = spark.createDataFrame(rows, "mrn string, flag int, n int")
+    kept = CO.baseline_rows(df, "mrn", "flag", "n").collect()
+    assert sorted((str(r["mrn"]), r["flag"]) for r in kept) == [("None", 2), ("p1", 1), ("p2", 2)]
