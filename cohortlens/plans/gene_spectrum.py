@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.parse import nan_to_null
-from cohortlens.operators.cohort import baseline_rows
 from cohortlens.operators.compare import two_row_test
-from cohortlens.plans.cohort import analysis_table
+from cohortlens.plans.cohort import called_cohort
 
 HIV_GROUPS = ("negative", "positive")
 
@@ -52,5 +51,4 @@ def gene_spectrum(rows: DataFrame) -> DataFrame:
 
 def ch_gene_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes of the baseline cohort's CH patients by HIV status, with clone sizes and a test per gene."""
-    cohort = baseline_rows(analysis_table(spark, data_dir), "mrn", "baseline_sample")
-    return gene_spectrum(cohort.where(F.col("ch_status") == "CH"))
+    return gene_spectrum(called_cohort(spark, data_dir).where(F.col("ch_status") == "CH"))
