@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.parse import nan_to_null
 from cohortlens.operators.compare import two_row_test
+from cohortlens.operators.counted import copies, number
 from cohortlens.plans.cohort import called_cohort
 
 HIV_GROUPS = ("negative", "positive")
@@ -31,10 +32,10 @@ def gene_spectrum(rows: DataFrame) -> DataFrame:
     known = rows.where(F.col("hiv_status").isin(*HIV_GROUPS)).withColumn("max_vaf", nan_to_null("max_vaf"))
     member = {g: F.col("hiv_status") == g for g in HIV_GROUPS} | {"overall": F.lit(True)}
     genes = known.groupBy(F.col("top_gene").alias("gene")).agg(
-        *[F.count_if(m).alias(f"n_{g}") for g, m in member.items()],
-        *[F.median(F.when(m, F.col("max_vaf"))).alias(f"vaf_{g}") for g, m in member.items()],
+        *[number(known, m).alias(f"n_{g}") for g, m in member.items()],
+        *[F.percentile(F.when(m, F.col("max_vaf")), 0.5, copies(known)).alias(f"vaf_{g}") for g, m in member.items()],
     )
-    totals = known.agg(*[F.count_if(m).alias(f"all_{g}") for g, m in member.items()])
+    totals = known.agg(*[number(known, m).alias(f"all_{g}") for g, m in member.items()])
     both = genes.crossJoin(F.broadcast(totals))  # one row of totals
     gene_test = F.pandas_udf(_gene_test, "test string, p_value double")
     tested = both.withColumn("t", gene_test("n_negative", "n_positive", "all_negative", "all_positive"))
