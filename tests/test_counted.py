@@ -60,6 +60,7 @@ def test_equal_values_have_no_zscore(spark):
 
 @pytest.mark.parametrize("job", [
     describe_study.chi_square_test,
+    describe_study.categorical_summary,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
