@@ -62,6 +62,7 @@ def test_equal_values_have_no_zscore(spark):
     describe_study.chi_square_test,
     describe_study.categorical_summary,
     describe_study.site_by_hiv_within_ch,
+    describe_study.ch_by_primary_site,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
