@@ -64,6 +64,7 @@ def test_equal_values_have_no_zscore(spark):
     describe_study.site_by_hiv_within_ch,
     describe_study.ch_by_primary_site,
     survival_study.kaplan_meier_curves,
+    survival_study.five_year_subgroup_survival,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
