@@ -7,7 +7,7 @@ from tests.helpers import canon
 from cohortlens.operators import compare, describe, link, survival
 from cohortlens.operators.cohort import zscores
 from cohortlens.operators.counted import COPIES
-from cohortlens.plans import cohort, describe_study, gene_spectrum, survival_study
+from cohortlens.plans import cohort, describe_study, gene_spectrum, models, survival_study
 
 ROUTE = {"B": [("batch", "call_batch"), ("study_id", "call_study_id")]}
 
@@ -65,6 +65,7 @@ def test_equal_values_have_no_zscore(spark):
     describe_study.ch_by_primary_site,
     survival_study.kaplan_meier_curves,
     survival_study.five_year_subgroup_survival,
+    models.level_counts,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
