@@ -322,7 +322,7 @@ DEFAULT_COX = COX_SETS["hiv"]
 def cox_regression(spark: SparkSession, data_dir: str, terms: Sequence[Term] = DEFAULT_COX) -> DataFrame:
     """Efron proportional-hazards fit of overall survival on a covariate set."""
     name = formula_name(terms)
-    formulas, fits = _fit_cox_specs(scored_cohort(spark, data_dir), [CoxSpec(name, list(terms))])
+    formulas, fits = _fit_cox_specs(counted_cohort(spark, data_dir), [CoxSpec(name, list(terms))])
     fit = fits[name]
     rows = [{"formula": name, **r, "n": fit.n, "n_event": fit.n_event, "loglik": fit.loglik}
             for r in COX.coefficient_rows(fit)]
