@@ -67,6 +67,7 @@ def test_equal_values_have_no_zscore(spark):
     survival_study.five_year_subgroup_survival,
     models.level_counts,
     models.cox_regression,
+    models.hazard_ratio_table,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
