@@ -68,6 +68,7 @@ def test_equal_values_have_no_zscore(spark):
     models.level_counts,
     models.cox_regression,
     models.hazard_ratio_table,
+    models.ph_assumption_test,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
