@@ -167,7 +167,7 @@ def odds_ratio_table(spark: SparkSession, data_dir: str, terms: Sequence[Term] =
 def mcfadden_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """McFadden's pseudo R-squared of CH status on HIV status, race, sex and smoking."""
     name = formula_name(MCFADDEN_TERMS)
-    _, fits = _fit_logistic_specs(scored_cohort(spark, data_dir), [LogisticSpec(name, MCFADDEN_TERMS)], False)
+    _, fits = _fit_logistic_specs(counted_cohort(spark, data_dir), [LogisticSpec(name, MCFADDEN_TERMS)], False)
     fit = fits[name]
     r2 = 1.0 - fit.deviance / fit.null_deviance if fit.null_deviance else None
     return spark.createDataFrame(

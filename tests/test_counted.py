@@ -69,6 +69,7 @@ def test_equal_values_have_no_zscore(spark):
     models.cox_regression,
     models.hazard_ratio_table,
     models.ph_assumption_test,
+    models.mcfadden_r2,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
