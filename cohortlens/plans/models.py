@@ -160,7 +160,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, terms: Sequence[Term
 def odds_ratio_table(spark: SparkSession, data_dir: str, terms: Sequence[Term] = MCFADDEN_TERMS) -> DataFrame:
     """Odds ratios with intercept and baseline rows, profile-likelihood limits and Wald p-values."""
     name = formula_name(terms)
-    formulas, fits = _fit_logistic_specs(scored_cohort(spark, data_dir), [LogisticSpec(name, list(terms))])
+    formulas, fits = _fit_logistic_specs(counted_cohort(spark, data_dir), [LogisticSpec(name, list(terms))])
     return _odds_frame(spark, formulas, fits, "formula").drop("n")
 
 

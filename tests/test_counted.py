@@ -71,6 +71,7 @@ def test_equal_values_have_no_zscore(spark):
     models.ph_assumption_test,
     models.mcfadden_r2,
     models.lung_smoking_logistic,
+    models.odds_ratio_table,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
