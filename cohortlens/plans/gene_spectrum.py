@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.parse import nan_to_null
 from cohortlens.operators.compare import two_row_test
 from cohortlens.operators.counted import copies, number
-from cohortlens.plans.cohort import called_cohort
+from cohortlens.plans.cohort import CALLED_COLUMNS, counted_baseline
+from cohortlens.sources.tables import StudyTables
 
 HIV_GROUPS = ("negative", "positive")
 
@@ -52,4 +53,5 @@ def gene_spectrum(rows: DataFrame) -> DataFrame:
 
 def ch_gene_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes of the baseline cohort's CH patients by HIV status, with clone sizes and a test per gene."""
-    return gene_spectrum(called_cohort(spark, data_dir).where(F.col("ch_status") == "CH"))
+    rows = counted_baseline(StudyTables(spark, data_dir), ["hiv_status", "ch_status", *CALLED_COLUMNS])
+    return gene_spectrum(rows.where(F.col("ch_status") == "CH"))

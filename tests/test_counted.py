@@ -72,6 +72,7 @@ def test_equal_values_have_no_zscore(spark):
     models.mcfadden_r2,
     models.lung_smoking_logistic,
     models.odds_ratio_table,
+    gene_spectrum.ch_gene_spectrum,
 ])
 def test_sums_over_patients_do_not_list_the_cohort(spark, sf0001, monkeypatch, job):
     stored = cohort.persisted
