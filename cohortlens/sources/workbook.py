@@ -14,6 +14,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import batched
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -30,6 +32,7 @@ NS = {
 # Built-in number formats that display dates.
 DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+CELLS_AT_ONCE = 50_000
 LONG_SCHEMA = "source_file string, sheet string, row_number long, column_index int, value string"
 
 
@@ -45,6 +48,17 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
+def _rows(xml: IO[bytes]) -> Iterator[ET.Element]:
+    """The row elements of a sheet, each dropped once the next is asked for: a sheet's tree takes many times its size."""
+    table = None
+    for event, el in ET.iterparse(xml, ("start", "end")):
+        if event == "start" and el.tag == f"{{{NS['m']}}}sheetData":
+            table = el
+        elif event == "end" and el.tag == f"{{{NS['m']}}}row":
+            yield el
+            (el if table is None else table).clear()
+
+
 def parse_workbook(content: bytes, sheet: str | None) -> Iterator[tuple[str, int, int, str]]:
     """Yield (sheet, row number, column index, text) of one sheet's non-empty cells."""
     zf = zipfile.ZipFile(io.BytesIO(content))
@@ -71,9 +85,8 @@ def parse_workbook(content: bytes, sheet: str | None) -> Iterator[tuple[str, int
             code = custom.get(fid, "")
             if fid in DATE_FORMAT_IDS or (code and re.search(r"[dy]", re.sub(r'"[^"]*"|\[[^\]]*\]', "", code))):
                 date_styles.add(i)
-    root = ET.fromstring(zf.read(path))
     name = chosen.get("name")
-    for row in root.iter(f"{{{NS['m']}}}row"):
+    for row in _rows(zf.open(path)):
         rnum = int(row.get("r"))
         for j, c in enumerate(row.findall("m:c", NS)):
             ref = c.get("r")
@@ -106,11 +119,9 @@ def workbook_cells(spark: SparkSession, folder: str, sheet: str | None = None) -
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                for name, r, c, v in parse_workbook(bytes(content), sheet):
-                    out.append((path, name, r, c, v))
-            yield pd.DataFrame(out, columns=["source_file", "sheet", "row_number", "column_index", "value"])
+                for cells in batched(parse_workbook(content, sheet), CELLS_AT_ONCE):
+                    yield pd.DataFrame([(path, *cell) for cell in cells], columns=["source_file", "sheet", "row_number", "column_index", "value"])
 
     return files.select("path", "content").mapInPandas(run, LONG_SCHEMA)
 

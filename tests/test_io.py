@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -172,3 +173,27 @@ def test_date_followed_by_a_line_break_is_no_date(spark):
     row = spark.createDataFrame([("2019-01-02\n", "2019/01/02")], "a string, b string")
     got = row.select(P.parse_date_text("a").alias("a"), P.parse_date_text("b").alias("b")).first()
     assert got.a is None and got.b == dt.date(2019, 1, 2)
+
+
+def _sheet_of(n: int) -> bytes:
+    """A workbook with one sheet of ``n`` rows, made up for the test."""
+    main, rel = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="B{r}" t="inlineStr"><is><t>before</t></is></c></row>' for r in range(1, n + 1))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="Data" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>')
+    return out.getvalue()
+
+
+def test_memory_does_not_grow_with_a_sheet():
+    peaks = []
+    for n in (1_000, 20_000):
+        content = _sheet_of(n)
+        tracemalloc.start()
+        assert sum(1 for _ in parse_workbook(content, "Data")) == 2 * n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
