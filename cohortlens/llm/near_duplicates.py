@@ -9,12 +9,13 @@
    key.  Where that is cheaper, larger segments also give keys for each set with one
    shingle deleted, which catch segments that differ by one and count twice.  The
    allocation of each band is the cheapest whose keys reach H + 1 for all its documents.
-3. **Links.**  Up to ``SMALL_GROUP`` documents that share a key are compared with each
-   other; in a larger group all are compared with two centres, which connects most of
-   them.  Those still outside their cluster's largest component are the queries of a
+3. **Links.**  Documents that share a key are first compared with one of them, which
+   connects most.  Where up to ``SMALL_GROUP`` share a key, those not yet connected are
+   then compared with each other.  Larger groups have two such centres and form clusters;
+   documents still outside their cluster's largest component are the queries of a
    block-wise search through the cluster.
 
-All comparisons are exact, and no large group is expanded into pairs.
+All comparisons are exact, and documents already connected are not expanded into pairs.
 """
 
 from __future__ import annotations
@@ -196,8 +197,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch.column(2), batch.column(3)):  # one by one: the hashes of a whole batch are large
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -207,12 +208,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _small_group_pairs(grouped: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) near enough in size, of groups of at most ``SMALL_GROUP`` sets."""
-    members = grouped.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "s"))).alias("members"))
-    each = members.select("members", F.posexplode("members").alias("at", "x"))
-    larger = F.filter(F.slice("members", F.col("at") + 2, SMALL_GROUP), lambda y: 100 * F.col("x.n") >= percent * y["n"])
-    return each.select(F.col("x.s").alias("a"), F.explode(larger["s"]).alias("b"))
+def _open_pairs(grouped: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in small groups, near enough in size, that are neither connected nor compared yet."""
+    rows = grouped.where((F.col("size") > 2) & (F.col("size") <= SMALL_GROUP) & (F.col("s") != F.col("low")))
+    rows = rows.join(found.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
+    apart = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "s", "root"))).alias("members"), F.min("root").alias("one"), F.max("root").alias("other"))
+    each = apart.where("one < other").select("members").distinct().select("members", F.posexplode("members").alias("at", "x"))
+    larger = F.filter(F.slice("members", F.col("at") + 2, SMALL_GROUP), lambda y: (F.col("x.root") != y["root"]) & (100 * F.col("x.n") >= percent * y["n"]))
+    return each.select(F.col("x.s").alias("a"), F.explode(larger["s"]).alias("b")).distinct()
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray], step: int = 8192) -> np.ndarray:
@@ -270,20 +273,26 @@ def _leftover_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 def linked_sets(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) for all of ``sets`` (s, hashes) that have a partner."""
-    groups = _keys(sets, percent)
-    about = groups.groupBy("key").agg(F.count("*").alias("size"), F.min("s").alias("low"), F.max("s").alias("high")).where("low < high")
-    grouped = groups.join(about, "key")
-    large = grouped.where(F.col("size") > SMALL_GROUP)
-    stars = large.select("s", F.explode(F.array("low", "high")).alias("a")).where("a != s").select("a", F.col("s").alias("b")).distinct()
-    stars = written(spark, stars, "star-pairs")
-    pairs = stars.union(_small_group_pairs(grouped.where(F.col("size") <= SMALL_GROUP), percent)).distinct()
-    links = written(spark, _links(pairs, sets, percent), "set-links")
+    keys = _keys(sets, percent).repartition("key")  # dealt once for both sides of the join
+    about = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("s").alias("low"), F.max("s").alias("high")).where("low < high")
+    grouped = written(spark, keys.join(about, "key"), "shared-keys")
+
+    is_large = F.col("size") > SMALL_GROUP
+    centred = grouped.select("s", "n", "low", F.when(is_large, F.col("high")).alias("high")).distinct()
+    stars = centred.select(F.explode(F.array("low", "high")).alias("a"), F.col("s").alias("b"), "n", F.col("high").isNotNull().alias("large"))
+    stars = written(spark, stars.where("a != b").groupBy("a", "b", "n").agg(F.max("large").alias("large")), "star-pairs")
+    near = stars.join(sets.select(F.col("s").alias("a"), (F.octet_length("hashes") / 8).alias("m")), "a")
+    near = near.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    links = written(spark, _links(near.select("a", "b"), sets, percent), "set-links")
     found = components(spark, links)
-    if stars.isEmpty():
-        return found
-    clusters = components(spark, stars).select(F.col("node").alias("s"), F.col("root").alias("cluster"))
-    members = clusters.join(found.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
-    more = written(spark, _leftover_links(members, sets, percent), "leftover-links")
+
+    more = _links(_open_pairs(grouped, found, percent), sets, percent)
+    large = stars.where("large").select("a", "b")
+    if not large.isEmpty():
+        clusters = components(spark, large).select(F.col("node").alias("s"), F.col("root").alias("cluster"))
+        members = clusters.join(found.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
+        more = more.union(_leftover_links(members, sets, percent))
+    more = written(spark, more, "further-links")
     return found if more.isEmpty() else components(spark, links.union(more))
 
 

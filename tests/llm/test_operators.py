@@ -63,6 +63,20 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, small_group, bloc
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == want
 
 
+def test_connected_near_copies_are_not_expanded_into_pairs(spark, monkeypatch):
+    compared, links = [], near_duplicates._links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    texts = [(i, numbered("t", 200) + f" end{i}") for i in range(50)]
+    found = near_duplicates.near_duplicates(spark, table(spark, texts))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_one_of_each_group_stays(spark):
     text = numbered("t", 200)
     docs = table(spark, [(3, text), (1, text + " more"), (2, numbered("u", 50)), (4, None), (5, "")])
