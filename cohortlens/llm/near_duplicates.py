@@ -9,6 +9,8 @@
    key.  Where that is cheaper, larger segments also give keys for each set with one
    shingle deleted, which catch segments that differ by one and count twice.  The
    allocation of each band is the cheapest whose keys reach H + 1 for all its documents.
+   Of a document's keys beyond H + 1, the most common are left out: partners agree on a
+   rarer one too.  Phrases that many texts share thus bring few of them together.
 3. **Links.**  Documents that share a key are first compared with one of them, which
    connects most.  Where up to ``SMALL_GROUP`` share a key, those not yet connected are
    then compared with each other.  Larger groups have two such centres and form clusters;
@@ -27,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import mix, per_row, repeated, rows_of, shingle_sets, text_slices
@@ -174,21 +176,43 @@ def _allocation(sets: DataFrame, percent: int) -> dict[int, int]:
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, s, n): the keys of each set in every band that may hold a partner at least its size."""
+    """(key, s, n, spare): the keys of each set in every band that may hold a partner at least its size.
+
+    Of a set's keys in a band, any partner there has all but some that differ and so
+    more than ``spare``.
+    """
     allocation = _allocation(sets, percent)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                s, values = batch.column(0).to_numpy()[at : at + 1000], batch.column(1).slice(at, 1000).to_pylist()
-                sets_ = [np.frombuffer(x, np.uint64) for x in values]
-                keys = [np.concatenate([np.zeros(0, np.uint64), *(SCHEMES[allocation[b]].keys(x, b)[0]
-                                        for b in range(_band(len(x)), _band(len(x) * 100 // percent) + 1) if b in allocation)]) for x in sets_]
-                n = [len(k) for k in keys]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(s, n)),
-                                                  pa.array(np.repeat([len(x) for x in sets_], n), pa.int32())], ["key", "s", "n"])
-
-    return sets.select("s", "hashes").mapInArrow(emit, "key bigint, s bigint, n int")
+                keys, about = [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int64)]
+                for s, x in zip(batch.column(0).slice(at, 1000).to_pylist(), batch.column(1).slice(at, 1000).to_pylist()):
+                    x = np.frombuffer(x, np.uint64)
+                    for band in range(_band(len(x)), _band(len(x) * 100 // percent) + 1):
+                        if band in allocation:
+                            scheme = SCHEMES[allocation[band]]
+                            keys.append(scheme.keys(x, band)[0])
+                            # a partner has at most 100 / percent times as many shingles
+                            spare = 0 if scheme.deletions else max(0, len(keys[-1]) - len(x) * (100 - percent) // percent - 1)
+                            about.append(np.tile([s, len(x), spare], (len(keys[-1]), 1)))
+                s, n, spare = np.concatenate(about).T
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(s), pa.array(n.astype(np.int32)), pa.array(spare.astype(np.int32))],
+                                                 ["key", "s", "n", "spare"])
+
+    return sets.select("s", "hashes").mapInArrow(emit, "key bigint, s bigint, n int, spare int")
+
+
+def _rarer_keys(keys: DataFrame) -> DataFrame:
+    """(key, s, n) without keys of one set, and without each set's ``spare`` most common ones.
+
+    If two sets agree on more keys than either can spare, both keep the rarest of these,
+    as all sets order keys alike.
+    """
+    keys = keys.repartition("key")  # dealt once for both sides of the join
+    shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+    commonest = Window.partitionBy("s", "spare").orderBy(F.desc("size"), "key")  # a set's own keys: few rows
+    return shared.withColumn("rank", F.row_number().over(commonest)).where("rank > spare").select("key", "s", "n")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -273,7 +297,7 @@ def _leftover_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 def linked_sets(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) for all of ``sets`` (s, hashes) that have a partner."""
-    keys = _keys(sets, percent).repartition("key")  # dealt once for both sides of the join
+    keys = written(spark, _rarer_keys(_keys(sets, percent)), "rarer-keys")
     about = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("s").alias("low"), F.max("s").alias("high")).where("low < high")
     grouped = written(spark, keys.join(about, "key"), "shared-keys")
 

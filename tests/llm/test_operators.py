@@ -77,6 +77,15 @@ def test_connected_near_copies_are_not_expanded_into_pairs(spark, monkeypatch):
     assert sum(compared) < 4 * len(texts)
 
 
+def test_common_keys_that_sets_can_spare_are_left_out(spark):
+    common = [(key, s, 9, 2) for s in range(40) for key in (1, 2)]
+    own = [(100 + s, s, 9, 2) for s in range(40)]
+    pair = [(50, 3, 9, 2), (50, 4, 9, 2)]
+    few = [(1, 99, 3, 0)]
+    keys = spark.createDataFrame(common + own + pair + few, "key long, s long, n int, spare int")
+    assert sorted((r.key, r.s) for r in near_duplicates._rarer_keys(keys).collect()) == [(1, 99), (50, 3), (50, 4)]
+
+
 def test_one_of_each_group_stays(spark):
     text = numbered("t", 200)
     docs = table(spark, [(3, text), (1, text + " more"), (2, numbered("u", 50)), (4, None), (5, "")])
