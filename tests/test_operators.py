@@ -134,3 +134,12 @@ def test_baseline_rule_with_known_group_sizes(spark):
     df = spark.createDataFrame(rows, "mrn string, flag int, n int")
     kept = CO.baseline_rows(df, "mrn", "flag", "n").collect()
     assert sorted((str(r["mrn"]), r["flag"]) for r in kept) == [("None", 2), ("p1", 1), ("p2", 2)]
+
+
+def test_pairs_without_a_key_keep_all_cores_busy(spark):
+    left = spark.range(2000).selectExpr("id", "'B' as batch", "cast(null as string) as study")
+    right = spark.range(3).selectExpr("id as call", "'B' as call_batch", "cast(null as string) as call_study")
+    linked = L.routed_link(left, right, "batch", {"B": [("batch", "call_batch"), ("study", "call_study")]}, ["call"], spread_by="id")
+    tasks = linked.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 6000
+    assert len(tasks) > 2 * spark.sparkContext.defaultParallelism
