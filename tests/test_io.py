@@ -197,3 +197,13 @@ def test_memory_does_not_grow_with_a_sheet():
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_single_jobs_leave_the_cohort_unstored(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(cohort, "_PERSISTED", {})
+    scores = cohort.cohort_zscores(spark, sf0001).collect()
+    saved = io_jobs.analysis_snapshot(spark, sf0001).count()
+    assert not cohort.is_stored(spark, sf0001)
+    whole = cohort.with_zscores(cohort.cohort_rows(spark, sf0001)).select("specimen_id", *cohort.ZSCORE_COLUMNS).collect()
+    rounded = lambda rows: sorted(str([x if x is None else round(x, 6) + 0.0 for x in r]) for r in rows)
+    assert saved == len(scores) and rounded(scores) == rounded(whole)
