@@ -37,9 +37,12 @@ def deduplicated_specimens(stream: DataFrame) -> DataFrame:
 
 
 def run_specimen_stream(
-    spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path: str, files_per_batch: int = 1000
 ) -> None:
-    """Process every file now in ``source_dir`` and stop; rerun later to resume."""
+    """Process every file now in ``source_dir`` and stop; rerun later to resume.
+
+    Each batch stores the state of all tasks anew, so a batch takes in many files.
+    """
     stream = (
         spark.readStream.schema(SCHEMAS["specimens"])
         .option("maxFilesPerTrigger", files_per_batch)

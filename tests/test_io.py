@@ -18,6 +18,7 @@ from cohortlens.plans import cohort, io_jobs
 from cohortlens.session import fresh_path
 from cohortlens.sources.files import ingest_delimited, snapshot_levels
 from cohortlens.sources.tables import SCHEMAS
+from cohortlens.streaming import specimen_stream
 from cohortlens.sources.workbook import parse_workbook
 
 
@@ -207,3 +208,9 @@ def test_single_jobs_leave_the_cohort_unstored(spark, sf0001, monkeypatch):
     whole = cohort.with_zscores(cohort.cohort_rows(spark, sf0001)).select("specimen_id", *cohort.ZSCORE_COLUMNS).collect()
     rounded = lambda rows: sorted(str([x if x is None else round(x, 6) + 0.0 for x in r]) for r in rows)
     assert saved == len(scores) and rounded(scores) == rounded(whole)
+
+
+def test_specimen_batches_take_in_many_files(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/specimens.parquet").repartition(5).write.parquet(f"{tmp_path}/incoming")
+    specimen_stream.run_specimen_stream(spark, f"{tmp_path}/incoming", f"{tmp_path}/table", f"{tmp_path}/state")
+    assert [f.name for f in (tmp_path / "state" / "commits").iterdir() if not f.name.startswith(".")] == ["0"]
